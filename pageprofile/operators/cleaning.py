@@ -88,3 +88,55 @@ def approx_feature_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+
+CLEAN_FEATURES_SQL = """
+SELECT url_hash, url, title,
+       coalesce(CAST(page_length_chars AS DOUBLE), 0.0) AS page_length_chars,
+       coalesce(CAST(num_sections AS DOUBLE), 0.0) AS num_sections,
+       coalesce(CAST(num_references AS DOUBLE), 0.0) AS num_references,
+       coalesce(CAST(num_categories AS DOUBLE), 0.0) AS num_categories,
+       coalesce(CAST(num_images AS DOUBLE), 0.0) AS num_images,
+       coalesce(CAST(num_infobox_rows AS DOUBLE), 0.0) AS num_infobox_rows
+FROM feature_store WHERE coalesce(page_length_chars, 0) > 100
+"""
+
+_UNPIVOTED_CLEAN = (
+    "WITH c AS (" + CLEAN_FEATURES_SQL + "), u AS ("
+    + " UNION ALL ".join(
+        f"SELECT {slot} AS slot, '{name}' AS feature, {name} AS x FROM c"
+        for slot, name in enumerate(FEATURE_COLUMNS)
+    )
+    + ")"
+)
+
+DESCRIBE_FEATURES_SQL = _UNPIVOTED_CLEAN + """
+SELECT feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max
+FROM u GROUP BY feature
+"""
+
+FEATURE_SCALER_STATS_SQL = _UNPIVOTED_CLEAN + """
+SELECT CAST(slot AS INTEGER) AS slot, feature, avg(x) AS mean, stddev_samp(x) AS sd
+FROM u GROUP BY slot, feature
+"""
+
+ASSEMBLE_FEATURES_SQL = "WITH c AS (" + CLEAN_FEATURES_SQL + """)
+SELECT url_hash, [page_length_chars, num_sections, num_references, num_categories, num_images,
+                  num_infobox_rows] AS features
+FROM c
+"""
+
+STANDARDIZE_FEATURES_SQL = "WITH c AS (" + CLEAN_FEATURES_SQL + "), s AS (SELECT " + ", ".join(
+    f"avg({n}) AS m{j}, stddev_samp({n}) AS s{j}" for j, n in enumerate(FEATURE_COLUMNS)
+) + " FROM c) SELECT url_hash, [" + ", ".join(
+    f"CASE WHEN s{j} IS NULL OR s{j} = 0 THEN 0.0 ELSE ({n} - m{j}) / s{j} END"
+    for j, n in enumerate(FEATURE_COLUMNS)
+) + "] AS scaled FROM c, s"
+
+TABLE_COUNTS_SQL = "WITH c AS (" + CLEAN_FEATURES_SQL + """)
+SELECT 'raw_urls' AS name, count(*) AS row_count FROM url_manifests
+UNION ALL SELECT 'features', count(*) FROM feature_store
+UNION ALL SELECT 'cleaned', count(*) FROM c
+"""

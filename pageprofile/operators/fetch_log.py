@@ -308,3 +308,87 @@ def approx_elapsed_percentiles(attempts: DataFrame, accuracy: int = 10000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("run_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )
+
+
+# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+
+DEDUPE_FETCH_LOG_SQL = """
+SELECT attempt_id, any_value(run_id) AS run_id, any_value(url) AS url,
+       any_value(started_at) AS started_at, any_value(logged_at) AS logged_at,
+       any_value(status) AS status, any_value(empty_field) AS empty_field,
+       any_value(elapsed_s) AS elapsed_s, CAST(count(*) - 1 AS INTEGER) AS dup_copies
+FROM fetch_attempts GROUP BY attempt_id
+"""
+
+EXTRACTION_STATS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+c AS (
+  SELECT r.run_id,
+         count(a.attempt_id) AS total,
+         count(*) FILTER (WHERE a.status = 'success') AS success,
+         count(*) FILTER (WHERE a.status IN ('timeout', 'error')) AS failures,
+         count(*) FILTER (WHERE a.status = 'timeout') AS timeouts,
+         count(*) FILTER (WHERE a.status = 'success' AND a.empty_field) AS empty_fields
+  FROM crawl_runs r LEFT JOIN a ON a.run_id = r.run_id GROUP BY r.run_id)
+SELECT run_id, total, success, failures, timeouts, empty_fields,
+       100.0 * success / greatest(1, total) AS success_rate,
+       100.0 * failures / greatest(1, total) AS failure_rate,
+       100.0 * timeouts / greatest(1, total) AS timeout_rate,
+       100.0 * empty_fields / greatest(1, total) AS empty_fields_rate
+FROM c
+"""
+
+THROUGHPUT_STATS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+t AS (
+  SELECT r.run_id, count(a.elapsed_s) AS timed, coalesce(sum(a.elapsed_s), 0.0) AS total_time
+  FROM crawl_runs r LEFT JOIN a ON a.run_id = r.run_id GROUP BY r.run_id)
+SELECT run_id, timed, total_time,
+       CASE WHEN timed = 0 THEN NULL ELSE total_time / timed END AS avg_time_per_page,
+       CASE WHEN total_time = 0 THEN NULL ELSE 60.0 * timed / total_time END AS pages_per_minute
+FROM t
+"""
+
+COMPARE_VARIANTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+m AS (
+  SELECT r.run_id, r.experiment,
+         count(a.attempt_id) AS total,
+         count(*) FILTER (WHERE a.status IN ('timeout', 'error')) AS failures,
+         count(a.elapsed_s) AS timed, coalesce(sum(a.elapsed_s), 0.0) AS total_time
+  FROM crawl_runs r LEFT JOIN a ON a.run_id = r.run_id GROUP BY r.run_id, r.experiment),
+s AS (
+  SELECT run_id, experiment, 100.0 * failures / greatest(1, total) AS fr,
+         CASE WHEN timed = 0 THEN NULL ELSE total_time / timed END AS avg,
+         CASE WHEN total_time = 0 THEN NULL ELSE 60.0 * timed / total_time END AS ppm
+  FROM m),
+b AS (SELECT experiment, min(run_id) AS baseline_run_id FROM crawl_runs GROUP BY experiment)
+SELECT s.experiment, b.baseline_run_id, s.run_id,
+       base.fr - s.fr AS failure_rate_diff,
+       s.avg - base.avg AS time_overhead_s,
+       CASE WHEN base.avg = 0 THEN NULL ELSE 100.0 * (s.avg - base.avg) / base.avg END AS time_overhead_pct,
+       CASE WHEN s.avg = 0 THEN NULL ELSE 100.0 * (1 - base.avg / s.avg) END AS speedup_pct,
+       CASE WHEN s.ppm = 0 THEN NULL ELSE base.ppm / s.ppm END AS throughput_ratio
+FROM s JOIN b ON s.experiment = b.experiment
+JOIN s AS base ON base.run_id = b.baseline_run_id
+WHERE s.run_id <> b.baseline_run_id
+"""
+
+URL_FETCH_TOPK_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+u AS (SELECT url, count(*) AS attempts,
+             count(*) FILTER (WHERE status IN ('timeout', 'error')) AS failures
+      FROM a GROUP BY url),
+r AS (SELECT CAST(row_number() OVER (ORDER BY attempts DESC, url ASC) AS INTEGER) AS rank,
+             url, attempts, failures FROM u)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+LATE_LOG_ROWS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+d AS (SELECT run_id, CAST(started_at AS DATE) AS day,
+             date_diff('microsecond', started_at, logged_at) / 1000000.0 AS delay_s FROM a)
+SELECT run_id, day, count(*) AS attempts, count(*) FILTER (WHERE delay_s > 3600) AS late,
+       CAST(max(delay_s) AS DOUBLE) AS max_delay_s
+FROM d GROUP BY run_id, day
+"""

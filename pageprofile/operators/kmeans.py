@@ -86,24 +86,25 @@ def standardize_features(clean: DataFrame, scaler: Scaler | None = None) -> Data
 # -- assignment -----------------------------------------------------------------
 
 
-def _sq_distance(centre) -> Column:
-    terms = [(F.col(v) - F.lit(float(c))) * (F.col(v) - F.lit(float(c))) for v, c in zip(VEC, centre)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def nearest_centre(centres: list) -> Column:
-    """struct(sq_distance, cluster) of the nearest centre; ties go to the lower cluster id."""
-    return F.array_min(
-        F.array(
-            *[
-                F.struct(_sq_distance(c).alias("sq_distance"), F.lit(i).alias("cluster"))
-                for i, c in enumerate(centres)
-            ]
+    """struct(sq_distance, cluster) of the nearest centre; ties go to the lower cluster id.
+
+    The centres enter as one array literal and the distances are computed by
+    higher-order functions over it, so the generated code is the same at every
+    Lloyd step and is compiled once.
+    """
+    flat = F.lit([float(x) for c in centres for x in c])
+    x = F.array(*[F.col(v) for v in VEC])
+
+    def distance(i: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), F.lit(DIM - 1)),
+            F.lit(0.0),
+            lambda acc, j: acc + (x[j] - flat[i * DIM + j]) * (x[j] - flat[i * DIM + j]),
         )
-    )
+
+    ids = F.sequence(F.lit(0), F.lit(len(centres) - 1))
+    return F.array_min(F.transform(ids, lambda i: F.struct(distance(i).alias("sq_distance"), i.alias("cluster"))))
 
 
 def assign(points: DataFrame, centres: list) -> DataFrame:
@@ -184,21 +185,49 @@ class KMeansResult:
     assigned: DataFrame  # points with cluster and sq_distance to the final centres
 
 
-def deterministic_kmeans(points: DataFrame, k: int, steps: int = DETERMINISTIC_STEPS) -> KMeansResult:
-    """Reproducible Lloyd iterations from the first k distinct vectors by url_hash."""
-    centres = [list(c) for c in initial_centres(points, k)]
+def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
+    """One row per (point, k) with the point's nearest centre for that k."""
+    entries = [
+        F.struct(F.lit(k).alias("k"), nearest_centre(c).alias("best"))
+        for k, c in sorted(centres_by_k.items())
+    ]
+    return points.select(*points.columns, F.explode(F.array(*entries)).alias("_e")).select(
+        *points.columns,
+        F.col("_e.k").alias("k"),
+        F.col("_e.best.cluster").cast("int").alias("cluster"),
+        F.col("_e.best.sq_distance").alias("sq_distance"),
+    )
+
+
+def lloyd_many(points: DataFrame, ks: list, steps: int = DETERMINISTIC_STEPS) -> dict:
+    """Final centres of the deterministic clustering for every k in ``ks``.
+
+    All k advance together: each step is one job that assigns every point
+    for every k and aggregates per (k, cluster) map-side, so a sweep costs
+    ``steps`` jobs rather than ``steps`` per k.  The starts of all k are
+    prefixes of the first max(ks) distinct vectors, read once.
+    """
+    starts = initial_centres(points, max(ks))
+    centres = {k: [list(c) for c in starts[:k]] for k in ks}
+    live = {k: c for k, c in centres.items() if c}
     slim = points.select(*VEC)
     for _ in range(steps):
-        if not centres:
+        if not live:
             break
         rows = (
-            assign(slim, centres)
-            .groupBy("cluster")
+            _assign_many(slim, live)
+            .groupBy("k", "cluster")
             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(v) for v in VEC])
             .collect()
         )
         for r in rows:
-            centres[r["cluster"]] = [r[v] / r["n"] for v in VEC]
+            live[r["k"]][r["cluster"]] = [r[v] / r["n"] for v in VEC]
+    return centres
+
+
+def deterministic_kmeans(points: DataFrame, k: int, steps: int = DETERMINISTIC_STEPS) -> KMeansResult:
+    """Reproducible Lloyd iterations from the first k distinct vectors by url_hash."""
+    centres = lloyd_many(points, [k], steps)[k]
     assigned = assign(points, centres) if centres else points.select(
         "*", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("sq_distance")
     )
@@ -262,6 +291,87 @@ def evaluate(result: KMeansResult) -> Evaluation:
     )
 
 
+def _sq_norm() -> Column:
+    return sum((F.col(v) * F.col(v) for v in VEC[1:]), F.col(VEC[0]) * F.col(VEC[0]))
+
+
+def _silhouette_expr(stats: ClusterStats) -> Column | None:
+    """Per-point silhouette for one clustering, given its per-cluster sums (see ``silhouette``)."""
+    clusters = sorted(c for c, n in stats.sizes.items() if n > 0)
+    if len(clusters) < 2:
+        return None
+    xx = _sq_norm()
+    mean_d = {}
+    for c in clusters:
+        n = float(stats.sizes[c])
+        dot = sum(
+            (F.col(v) * F.lit(float(y)) for v, y in zip(VEC[1:], stats.sums[c][1:])),
+            F.col(VEC[0]) * F.lit(float(stats.sums[c][0])),
+        )
+        mean_d[c] = xx - F.lit(2.0 / n) * dot + F.lit(float(stats.sq_norms[c]) / n)
+    cl = F.col("cluster")
+    a = F.coalesce(
+        *[
+            F.when(cl == c, mean_d[c] * F.lit(stats.sizes[c] / (stats.sizes[c] - 1.0)))
+            for c in clusters
+            if stats.sizes[c] > 1
+        ],
+        F.lit(None).cast("double"),
+    )
+    b = F.least(*[F.when(cl != c, mean_d[c]) for c in clusters])
+    own_size = F.coalesce(*[F.when(cl == c, F.lit(stats.sizes[c])) for c in clusters], F.lit(0))
+    return (
+        F.when(own_size <= 1, F.lit(0.0))
+        .when(a == b, F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+
+
+def evaluate_many(points: DataFrame, centres_by_k: dict) -> list:
+    """Silhouette, WSSSE and sizes of several clusterings in two passes over the points."""
+    live = {k: c for k, c in centres_by_k.items() if c}
+    if not live:
+        return [Evaluation(k, None, 0.0, {}) for k in sorted(centres_by_k)]
+    assigned = _assign_many(points.select(*VEC), live)
+    rows = (
+        assigned.groupBy("k", "cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(v).alias(v) for v in VEC],
+            F.sum(_sq_norm()).alias("q"),
+            F.sum("sq_distance").alias("e"),
+        )
+        .collect()
+    )
+    stats = {k: ClusterStats({}, {}, {}, 0.0) for k in live}
+    for r in rows:
+        st = stats[r["k"]]
+        st.sizes[r["cluster"]] = r["n"]
+        st.sums[r["cluster"]] = [r[v] for v in VEC]
+        st.sq_norms[r["cluster"]] = r["q"]
+        st.wssse += float(r["e"])
+    branches = {k: _silhouette_expr(st) for k, st in stats.items()}
+    scored = {k: e for k, e in branches.items() if e is not None}
+    sil = {}
+    if scored:
+        kcol = F.col("k")
+        expr = None
+        for k, e in scored.items():
+            expr = F.when(kcol == k, e) if expr is None else expr.when(kcol == k, e)
+        for r in assigned.filter(kcol.isin(*scored)).groupBy("k").agg(F.avg(expr).alias("s")).collect():
+            sil[r["k"]] = r["s"]
+    out = []
+    for k in sorted(centres_by_k):
+        st = stats.get(k)
+        if st is None:
+            out.append(Evaluation(k, None, 0.0, {}))
+            continue
+        out.append(
+            Evaluation(k, sil.get(k), st.wssse, {c: n for c, n in sorted(st.sizes.items()) if n > 0})
+        )
+    return out
+
+
 def persisted(points: DataFrame) -> DataFrame:
     """Keep the vectors for the many passes of a sweep; lost blocks are recomputed from the scan."""
     return points.persist(StorageLevel.MEMORY_AND_DISK)

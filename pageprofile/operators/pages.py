@@ -202,3 +202,52 @@ def fetch_outcomes(urls: DataFrame, features: DataFrame) -> DataFrame:
 def extract_page_features(manifests: DataFrame, pages: DataFrame) -> DataFrame:
     """Feature records of every manifest URL whose current stored page loads successfully."""
     return feature_records(manifest_urls(manifests), current_page_features(pages))
+
+
+# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+
+LATEST_PAGE_FETCH_SQL = """
+WITH r AS (
+  SELECT url, fetch_id, fetched_at, load_ms,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk,
+         count(*) OVER (PARTITION BY url) AS n_fetches
+  FROM article_pages)
+SELECT url, fetch_id, fetched_at, load_ms, n_fetches FROM r WHERE rk = 1
+"""
+
+SCRAPED_AT_SQL = """
+WITH cur AS (SELECT url, max(fetched_at) AS t FROM article_pages GROUP BY url)
+SELECT url, CASE WHEN microsecond(t) % 1000000 = 0 THEN strftime(t, '%Y-%m-%dT%H:%M:%S')
+                 ELSE strftime(t, '%Y-%m-%dT%H:%M:%S.%f') END AS scraped_at
+FROM cur
+"""
+
+URL_HASH_SQL = """
+SELECT url, md5(url) AS url_hash FROM (
+  SELECT url FROM url_manifests UNION SELECT url FROM article_pages) WHERE url IS NOT NULL
+"""
+
+READ_URL_MANIFEST_SQL = """
+SELECT DISTINCT run_id, request_id, written_at, seq, title, url FROM url_manifests
+"""
+
+FIRST_N_URLS_SQL = """
+WITH m AS (SELECT DISTINCT run_id, request_id, written_at, seq, title, url FROM url_manifests),
+r AS (SELECT m.*, row_number() OVER (PARTITION BY request_id, written_at ORDER BY seq, url, title) AS rk,
+             c.target_count
+      FROM m JOIN crawl_runs c USING (run_id))
+SELECT run_id, request_id, written_at, seq, title, url FROM r WHERE rk <= target_count
+"""
+
+URL_FIRST_SEEN_SQL = """
+SELECT url, min(written_at) AS first_seen_at,
+       arg_min(run_id, (written_at, run_id)) AS first_run_id, count(*) AS times_written
+FROM url_manifests WHERE url IS NOT NULL AND url <> '' GROUP BY url
+"""
+
+ATTACH_PAGES_SQL = """
+WITH m AS (SELECT DISTINCT run_id, request_id, written_at, seq, title, url FROM url_manifests),
+cur AS (SELECT url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM article_pages GROUP BY url)
+SELECT m.request_id, m.written_at, m.seq, m.title, m.url, cur.fetch_id
+FROM m LEFT JOIN cur ON cur.url = m.url
+"""

@@ -66,7 +66,8 @@ def sweep(points: DataFrame, k_range=DEFAULT_K_RANGE) -> list[km.Evaluation]:
     """Deterministic clustering and its scores for every k over one persisted set of vectors."""
     cached = km.persisted(points)
     try:
-        return [km.evaluate(km.deterministic_kmeans(cached, k)) for k in k_range]
+        centres = km.lloyd_many(cached, list(k_range))
+        return km.evaluate_many(cached, centres)
     finally:
         cached.unpersist()
 
