@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pageprofile.session import RECOMMENDED_CONF  # noqa: E402
+from pageprofile.session import RECOMMENDED_CONF
 
 
 def data_root() -> Path:
