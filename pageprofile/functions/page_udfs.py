@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from pageprofile.functions import html_scan
+from pageprofile.functions.partitioning import spread
 from pageprofile.functions.html_scan import scan_article, scan_listing
 
 # Ship the scanners inside the task closures, so executors need no install
@@ -30,16 +31,6 @@ ARTICLE_FEATURE_COLUMNS = [part.split()[0] for part in ARTICLE_FEATURES_DDL.spli
 LISTING_DDL = "links ARRAY<STRUCT<pos: BIGINT, title: STRING, url: STRING>>, next_url STRING"
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the HTML pass enough tasks when the input arrives in few splits."""
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def scan_article_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Scan the ``html`` column of ``pages`` once, keeping the ``keep`` columns.
 
@@ -55,7 +46,7 @@ def scan_article_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
             feats = pd.DataFrame(rows, columns=ARTICLE_FEATURE_COLUMNS, index=batch.index)
             yield pd.concat([batch[keep], feats], axis=1)
 
-    return _spread(pages.select(*keep, "html")).mapInPandas(scan, out_ddl)
+    return spread(pages.select(*keep, "html")).mapInPandas(scan, out_ddl)
 
 
 def scan_listing_pages(pages: DataFrame, keep: list[str], url_col: str = "url") -> DataFrame:
@@ -73,4 +64,4 @@ def scan_listing_pages(pages: DataFrame, keep: list[str], url_col: str = "url")
             out["next_url"] = [f["next_url"] for f in found]
             yield out
 
-    return _spread(pages.select(*cols)).mapInPandas(scan, out_ddl)
+    return spread(pages.select(*cols)).mapInPandas(scan, out_ddl)

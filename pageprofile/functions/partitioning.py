@@ -1,0 +1,32 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a heavy per-row pass over the cluster when the input arrives in few splits.
+
+    Large inputs already come in many file splits and pass through unchanged;
+    a small table stored as one row group would otherwise be parsed by a single
+    task.  Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def computed_once(expr: Column) -> Column:
+    """``expr`` marked non-deterministic (its value is unchanged).
+
+    Catalyst neither duplicates such an expression into several consumers nor
+    pushes filters that use it below the projection computing it, so an
+    expensive per-row value (a JSON parse) is computed once, after ``spread``.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)

@@ -6,8 +6,8 @@ Two fits are offered:
   on: start from the first k distinct vectors in ``url_hash`` order, run a
   fixed number of Lloyd steps (nearest centre, ties to the lower id; mean of
   members, an empty cluster keeps its centre).  Each step is one distributed
-  aggregate of k rows; the centres travel back as literals so the plan never
-  grows with the step count.
+  aggregate of k rows; the centres travel back as a small broadcast table so
+  the plan never grows with the step count.
 * ``fit_mllib_kmeans`` - MLlib's k-means with the seeded settings (k-means||
   start), whose result depends on partitioning and is checked by its laws.
 
@@ -25,6 +25,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from pageprofile.schemas import DETERMINISTIC_STEPS, FEATURE_COLUMNS, KMEANS_SEED
 
@@ -86,35 +87,57 @@ def standardize_features(clean: DataFrame, scaler: Scaler | None = None) -> Data
 # -- assignment -----------------------------------------------------------------
 
 
-def nearest_centre(centres: list) -> Column:
-    """struct(sq_distance, cluster) of the nearest centre; ties go to the lower cluster id.
+CENTRES_SCHEMA = StructType(
+    [StructField("k", IntegerType()), StructField("centres", ArrayType(ArrayType(DoubleType())))]
+)
 
-    The centres enter as one array literal and the distances are computed by
-    higher-order functions over it, so the generated code is the same at every
-    Lloyd step and is compiled once.
-    """
-    flat = F.lit([float(x) for c in centres for x in c])
-    x = F.array(*[F.col(v) for v in VEC])
 
-    def distance(i: Column) -> Column:
-        return F.aggregate(
-            F.sequence(F.lit(0), F.lit(DIM - 1)),
-            F.lit(0.0),
-            lambda acc, j: acc + (x[j] - flat[i * DIM + j]) * (x[j] - flat[i * DIM + j]),
+def nearest_centre() -> Column:
+    """struct(sq_distance, cluster) of the nearest row of the ``centres`` column; ties to the lower id."""
+    x = F.array(*[F.col(v) for v in VEC])
+    return F.array_min(
+        F.transform(
+            "centres",
+            lambda c, i: F.struct(
+                F.aggregate(
+                    F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, y: acc + y
+                ).alias("sq_distance"),
+                i.alias("cluster"),
+            ),
         )
+    )
 
-    ids = F.sequence(F.lit(0), F.lit(len(centres) - 1))
-    return F.array_min(F.transform(ids, lambda i: F.struct(distance(i).alias("sq_distance"), i.alias("cluster"))))
+
+def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
+    """One row per (point, k) with the point's nearest centre for that k.
+
+    The centres are a table of one row per k (at most k x 6 doubles each), so
+    broadcasting it is bounded by the k range, not by the data.  The distance
+    expression reads the centres from that column, so the plan and the
+    generated code are identical at every Lloyd step.
+    """
+    spark = points.sparkSession
+    table = spark.createDataFrame(
+        [(int(k), [[float(x) for x in c] for c in cs]) for k, cs in sorted(centres_by_k.items())],
+        CENTRES_SCHEMA,
+    )
+    ks = F.explode(F.array(*[F.lit(int(k)) for k in sorted(centres_by_k)])).alias("k")
+    return (
+        points.select("*", ks)
+        .join(F.broadcast(table), "k")
+        .select("*", nearest_centre().alias("_best"))
+        .select(
+            *points.columns,
+            "k",
+            F.col("_best.cluster").cast("int").alias("cluster"),
+            F.col("_best.sq_distance").alias("sq_distance"),
+        )
+    )
 
 
 def assign(points: DataFrame, centres: list) -> DataFrame:
     """Add ``cluster`` (int) and ``sq_distance`` to every point."""
-    best = nearest_centre(centres)
-    return points.withColumn("_best", best).select(
-        *points.columns,
-        F.col("_best.cluster").cast("int").alias("cluster"),
-        F.col("_best.sq_distance").alias("sq_distance"),
-    )
+    return _assign_many(points, {len(centres): centres}).drop("k")
 
 
 @dataclass
@@ -185,20 +208,6 @@ class KMeansResult:
     assigned: DataFrame  # points with cluster and sq_distance to the final centres
 
 
-def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
-    """One row per (point, k) with the point's nearest centre for that k."""
-    entries = [
-        F.struct(F.lit(k).alias("k"), nearest_centre(c).alias("best"))
-        for k, c in sorted(centres_by_k.items())
-    ]
-    return points.select(*points.columns, F.explode(F.array(*entries)).alias("_e")).select(
-        *points.columns,
-        F.col("_e.k").alias("k"),
-        F.col("_e.best.cluster").cast("int").alias("cluster"),
-        F.col("_e.best.sq_distance").alias("sq_distance"),
-    )
-
-
 def lloyd_many(points: DataFrame, ks: list, steps: int = DETERMINISTIC_STEPS) -> dict:
     """Final centres of the deterministic clustering for every k in ``ks``.
 

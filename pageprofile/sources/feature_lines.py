@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageprofile.functions.partitioning import computed_once, spread
 from pageprofile.schemas import COUNT_FIELDS, FEATURE_COLUMNS, TEXT_FIELDS
 
 BOM = "﻿"
@@ -69,7 +70,11 @@ def text_value(v: Column, name: str) -> Column:
 
 def count_value(v: Column, name: str) -> Column:
     """A count as DOUBLE: JSON number as is, decimal text as its number, 'NaN' text as NaN."""
-    value = field(v, name)
+    return count_of(field(v, name))
+
+
+def count_of(value: Column) -> Column:
+    """``count_value`` of a VARIANT value (usable inside higher-order functions)."""
     t = json_type(value)
     text = _trim_ws(F.try_variant_get(value, "$", "string"))
     return (
@@ -80,6 +85,15 @@ def count_value(v: Column, name: str) -> Column:
     )
 
 
+def counts_array(v: Column) -> Column:
+    """The six counts of ``COUNT_FIELDS`` as an array of DOUBLE, converted in one function.
+
+    Converting inside a higher-order function keeps the generated code small
+    and evaluates each value once.
+    """
+    return F.transform(F.array(*[field(v, c) for c in COUNT_FIELDS]), count_of)
+
+
 def bool_value(v: Column, name: str) -> Column:
     value = field(v, name)
     return F.when(json_type(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
@@ -88,7 +102,7 @@ def bool_value(v: Column, name: str) -> Column:
 def parsed(lines: DataFrame) -> DataFrame:
     """Lines with their VARIANT parse in ``v`` (null when the line is not JSON)."""
     body = _trim_ws(without_bom(F.col("line")))
-    return lines.select("*", F.try_parse_json(body).alias("v"))
+    return spread(lines).select("*", computed_once(F.try_parse_json(body)).alias("v"))
 
 
 def is_valid_record(v: Column) -> Column:
@@ -97,38 +111,39 @@ def is_valid_record(v: Column) -> Column:
     return key.isNotNull() & (F.length(key) > 0)
 
 
-def to_record(v: Column) -> list[Column]:
+def to_record(v: Column, counts: Column) -> list[Column]:
     return [
         *[text_value(v, name).alias(name) for name in TEXT_FIELDS],
-        *[count_value(v, name).alias(name) for name in COUNT_FIELDS],
+        *[counts[i].alias(name) for i, name in enumerate(COUNT_FIELDS)],
         bool_value(v, "has_infobox").alias("has_infobox"),
     ]
 
 
+def valid_records(lines: DataFrame) -> DataFrame:
+    """Valid lines with their parse ``v`` and their six counts in ``counts``."""
+    p = parsed(lines).filter(is_valid_record(F.col("v")))
+    return p.select("*", counts_array(F.col("v")).alias("counts"))
+
+
 def read_features_jsonl(lines: DataFrame) -> DataFrame:
     """One typed record per valid line, keeping batch_id and line_no."""
-    p = parsed(lines)
-    valid = p.filter(is_valid_record(F.col("v")))
-    return valid.select("batch_id", "line_no", *to_record(F.col("v"))).select(*RECORD_COLUMNS)
+    valid = valid_records(lines)
+    return valid.select("batch_id", "line_no", *to_record(F.col("v"), F.col("counts"))).select(
+        *RECORD_COLUMNS
+    )
 
 
 def cast_features(lines: DataFrame) -> DataFrame:
     """The six counts of each valid record as doubles, with how many present values were lost."""
-    p = parsed(lines).filter(is_valid_record(F.col("v")))
-    v = F.col("v")
-    malformed = sum(
-        (
-            F.when(
-                field(v, c).isNotNull() & ~F.is_variant_null(field(v, c)) & count_value(v, c).isNull(), 1
-            ).otherwise(0)
-            for c in COUNT_FIELDS
-        ),
-        F.lit(0),
-    )
+    p = valid_records(lines)
+    v, counts = F.col("v"), F.col("counts")
+    given = F.array(*[field(v, c).isNotNull() & ~F.is_variant_null(field(v, c)) for c in COUNT_FIELDS])
+    lost = F.zip_with(given, counts, lambda g, x: g & x.isNull())
+    malformed = F.size(F.filter(lost, lambda b: b))
     return p.select(
         "batch_id",
         "line_no",
-        *[count_value(v, c).alias(c) for c in FEATURE_COLUMNS],
+        *[counts[COUNT_FIELDS.index(c)].alias(c) for c in FEATURE_COLUMNS],
         malformed.cast("int").alias("malformed"),
     )
 
@@ -141,47 +156,49 @@ def supplied(v: Column, name: str) -> Column:
 # -- validation -----------------------------------------------------------------
 
 
-def _count_ok(v: Column, name: str) -> Column:
-    value = field(v, name)
+def _count_ok(value: Column) -> Column:
+    """An absent or null count, a non-negative whole JSON number, or trimmed digit text."""
     t = json_type(value)
-    absent = value.isNull() | F.is_variant_null(value)
-    as_double = F.try_variant_get(value, "$", "double")
-    whole_number = is_numeric(t) & (as_double >= 0) & (as_double == F.floor(as_double))
+    d = F.try_variant_get(value, "$", "double")
+    whole = is_numeric(t) & (d >= 0) & (d == F.floor(d))
     digits = (t == "STRING") & _trim_ws(F.try_variant_get(value, "$", "string")).rlike(DIGITS_TEXT)
-    return absent | whole_number | digits
+    return value.isNull() | F.is_variant_null(value) | F.coalesce(whole | digits, F.lit(False))
 
 
-def rejection_reason(line: Column) -> Column:
-    """The first failed check of a feature line, or null when it passes every check."""
-    body = _trim_ws(without_bom(line))
-    v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    key = text_value(v, "url_hash")
-    url = text_value(v, "url")
-    key_given = field(v, "url_hash").isNotNull() & ~F.is_variant_null(field(v, "url_hash"))
-    url_given = field(v, "url").isNotNull() & ~F.is_variant_null(field(v, "url"))
-    key_text = F.try_variant_get(field(v, "url_hash"), "$", "string")
-    url_text = F.try_variant_get(field(v, "url"), "$", "string")
-    stamp = text_value(v, "scraped_at")
+def with_rejection_reason(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: the first failed check of each feature line, null when every check passes."""
+    body = _trim_ws(without_bom(F.col("line")))
+    p = spread(lines).select("*", computed_once(F.try_parse_json(body)).alias("v"))
+    v = F.col("v")
+    staged = p.select(
+        "*",
+        field(v, "url_hash").alias("_fk"),
+        field(v, "url").alias("_fu"),
+        text_value(v, "scraped_at").alias("_stamp"),
+        F.schema_of_variant(v).startswith("OBJECT").alias("_object"),
+        F.exists(F.array(*[field(v, c) for c in COUNT_FIELDS]), lambda f: ~_count_ok(f)).alias("_bad_count"),
+    )
+    fk, fu, stamp = F.col("_fk"), F.col("_fu"), F.col("_stamp")
+    key = F.try_variant_get(fk, "$", "string")
+    url = F.try_variant_get(fu, "$", "string")
+    no_key = fk.isNull() | F.is_variant_null(fk) | fu.isNull() | F.is_variant_null(fu) | (key == "") | (url == "")
     stamp_ok = stamp.rlike(ISO_LOCAL_TIME) & F.try_to_timestamp(
         F.substring(stamp, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     ).isNotNull()
-    counts_ok = F.lit(True)
-    for c in COUNT_FIELDS:
-        counts_ok = counts_ok & _count_ok(v, c)
-    return (
-        F.when(_trim_ws(line) == "", "blank")
-        .when(v.isNull() | ~is_object, "not_json")
-        .when(~key_given | ~url_given | (key_text == "") | (url_text == ""), "no_key")
-        .when(key_text != F.md5(url_text), "hash_mismatch")
-        .when(stamp.isNull() | ~stamp_ok, "bad_time")
-        .when(~counts_ok, "bad_count")
+    reason = (
+        F.when(_trim_ws(F.col("line")) == "", "blank")
+        .when(v.isNull() | ~F.coalesce(F.col("_object"), F.lit(False)), "not_json")
+        .when(no_key, "no_key")
+        .when(key != F.md5(url), "hash_mismatch")
+        .when(~F.coalesce(stamp_ok, F.lit(False)), "bad_time")
+        .when(F.col("_bad_count"), "bad_count")
     )
+    return staged.select(*lines.columns, reason.alias("reason"))
 
 
 def validate_feature_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into (quarantined rows with their reason, passing lines unchanged)."""
-    checked = lines.select("*", rejection_reason(F.col("line")).alias("reason"))
+    checked = with_rejection_reason(lines)
     quarantined = checked.filter(F.col("reason").isNotNull()).select("batch_id", "line_no", "reason")
     passing = checked.filter(F.col("reason").isNull()).drop("reason")
     return quarantined, passing

@@ -36,11 +36,9 @@ def feature_upsert_batch(base_store: DataFrame, state_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in _committed_versions(spark, state_dir) if v < batch_id]
-        quarantined, _ = fl.validate_feature_records(batch)
-        invalid = fl.parsed(batch).filter(~F.coalesce(fl.is_valid_record(F.col("v")), F.lit(False)))
-        invalid.select("batch_id", "line_no", "line").join(
-            quarantined, ["batch_id", "line_no"], "left"
-        ).write.mode("overwrite").parquet(f"{state_dir}/quarantine/v={batch_id}")
+        store.quarantine_invalid(batch).write.mode("overwrite").parquet(
+            f"{state_dir}/quarantine/v={batch_id}"
+        )
         rows = store.record_state_rows(batch)
         if earlier:
             rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/v={earlier[-1]}"))
