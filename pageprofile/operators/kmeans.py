@@ -6,8 +6,8 @@ Two fits are offered:
   on: start from the first k distinct vectors in ``url_hash`` order, run a
   fixed number of Lloyd steps (nearest centre, ties to the lower id; mean of
   members, an empty cluster keeps its centre).  Each step is one distributed
-  aggregate of k rows; the centres travel back as a small broadcast table so
-  the plan never grows with the step count.
+  aggregate of k rows; the centres travel back as one literal constant, so
+  the plan never grows with the step count and compiles once.
 * ``fit_mllib_kmeans`` - MLlib's k-means with the seeded settings (k-means||
   start), whose result depends on partitioning and is checked by its laws.
 
@@ -18,6 +18,7 @@ formed.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +26,6 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from pageprofile.schemas import DETERMINISTIC_STEPS, FEATURE_COLUMNS, KMEANS_SEED
 
@@ -87,13 +87,10 @@ def standardize_features(clean: DataFrame, scaler: Scaler | None = None) -> Data
 # -- assignment -----------------------------------------------------------------
 
 
-CENTRES_SCHEMA = StructType(
-    [StructField("k", IntegerType()), StructField("centres", ArrayType(ArrayType(DoubleType())))]
-)
 
 
 def nearest_centre() -> Column:
-    """struct(sq_distance, cluster) of the nearest row of the ``centres`` column; ties to the lower id."""
+    """struct(sq_distance, cluster) of the nearest of the ``centres`` column's rows; ties to the lower id."""
     x = F.array(*[F.col(v) for v in VEC])
     return F.array_min(
         F.transform(
@@ -108,23 +105,26 @@ def nearest_centre() -> Column:
     )
 
 
-def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
-    """One row per (point, k) with the point's nearest centre for that k.
+def per_k_literal(values_by_k: dict, value_type: str) -> Column:
+    """A constant map from k to a per-k value, looked up with the row's ``k``.
 
-    The centres are a table of one row per k (at most k x 6 doubles each), so
-    broadcasting it is bounded by the k range, not by the data.  The distance
-    expression reads the centres from that column, so the plan and the
-    generated code are identical at every Lloyd step.
+    The map travels as one JSON text literal that Catalyst folds into a
+    constant, so building it costs one call, the plan and the compiled code
+    are the same whatever the values are, and its size is bounded by the k
+    range, not by the data.  JSON keeps doubles exact (shortest round-trip
+    text).
     """
-    spark = points.sparkSession
-    table = spark.createDataFrame(
-        [(int(k), [[float(x) for x in c] for c in cs]) for k, cs in sorted(centres_by_k.items())],
-        CENTRES_SCHEMA,
-    )
-    ks = F.explode(F.array(*[F.lit(int(k)) for k in sorted(centres_by_k)])).alias("k")
+    text = json.dumps({str(int(k)): v for k, v in values_by_k.items()})
+    return F.element_at(F.from_json(F.lit(text), f"map<string, {value_type}>"), F.col("k").cast("string"))
+
+
+def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
+    """One row per (point, k) with the point's nearest centre for that k."""
+    centres = {k: [[float(x) for x in c] for c in cs] for k, cs in centres_by_k.items()}
+    ks = F.explode(F.array(*[F.lit(int(k)) for k in sorted(centres)])).alias("k")
     return (
         points.select("*", ks)
-        .join(F.broadcast(table), "k")
+        .select("*", per_k_literal(centres, "array<array<double>>").alias("centres"))
         .select("*", nearest_centre().alias("_best"))
         .select(
             *points.columns,
@@ -336,6 +336,41 @@ def _silhouette_expr(stats: ClusterStats) -> Column | None:
     )
 
 
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda u, w: u * w), F.lit(0.0), lambda acc, y: acc + y)
+
+
+def silhouette_expr() -> Column:
+    """Per-point silhouette from the per-cluster arrays ``ns``, ``ys``, ``qs`` of its clustering.
+
+    For cluster c the mean squared distance from x to its members is
+    x.x - (2 / n_c) x.Y_c + Q_c / n_c; ``a`` rescales the own cluster's value
+    to exclude the point itself, ``b`` is the least value over the other
+    non-empty clusters.
+    """
+    x = F.array(*[F.col(v) for v in VEC])
+    ns, ys, qs, own = F.col("ns"), F.col("ys"), F.col("qs"), F.col("cluster")
+    xx = _dot(x, x)
+    ids = F.sequence(F.lit(0), F.size(ns) - 1)
+    mean_d = F.transform(
+        ids,
+        lambda i: F.when(
+            ns[i] > 0,
+            xx - (F.lit(2.0) / ns[i]) * _dot(x, ys[i]) + qs[i] / ns[i],
+        ),
+    )
+    n_own = ns[own]
+    a = mean_d[own] * (n_own / (n_own - F.lit(1.0)))
+    b = F.array_min(F.filter(F.transform(ids, lambda i: F.when(i != own, mean_d[i])), lambda d: d.isNotNull()))
+    return (
+        F.when(n_own <= 1, F.lit(0.0))
+        .when(a == b, F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+
+
 def evaluate_many(points: DataFrame, centres_by_k: dict) -> list:
     """Silhouette, WSSSE and sizes of several clusterings in two passes over the points."""
     live = {k: c for k, c in centres_by_k.items() if c}
@@ -359,16 +394,33 @@ def evaluate_many(points: DataFrame, centres_by_k: dict) -> list:
         st.sums[r["cluster"]] = [r[v] for v in VEC]
         st.sq_norms[r["cluster"]] = r["q"]
         st.wssse += float(r["e"])
-    branches = {k: _silhouette_expr(st) for k, st in stats.items()}
-    scored = {k: e for k, e in branches.items() if e is not None}
+    scored = [k for k, st in stats.items() if sum(1 for n in st.sizes.values() if n > 0) >= 2]
     sil = {}
     if scored:
-        kcol = F.col("k")
-        expr = None
-        for k, e in scored.items():
-            expr = F.when(kcol == k, e) if expr is None else expr.when(kcol == k, e)
-        for r in assigned.filter(kcol.isin(*scored)).groupBy("k").agg(F.avg(expr).alias("s")).collect():
-            sil[r["k"]] = r["s"]
+        table_rows = [
+            (
+                int(k),
+                [int(stats[k].sizes.get(c, 0)) for c in range(len(live[k]))],
+                [[float(y) for y in stats[k].sums.get(c, [0.0] * DIM)] for c in range(len(live[k]))],
+                [float(stats[k].sq_norms.get(c, 0.0)) for c in range(len(live[k]))],
+            )
+            for k in scored
+        ]
+        per_k = (
+            assigned.filter(F.col("k").isin(*scored))
+            .select(
+                "*",
+                *[
+                    per_k_literal({r[0]: r[j] for r in table_rows}, t).alias(name)
+                    for j, name, t in ((1, "ns", "array<bigint>"), (2, "ys", "array<array<double>>"),
+                                       (3, "qs", "array<double>"))
+                ],
+            )
+            .groupBy("k")
+            .agg(F.avg(silhouette_expr()).alias("s"))
+            .collect()
+        )
+        sil = {r["k"]: r["s"] for r in per_k}
     out = []
     for k in sorted(centres_by_k):
         st = stats.get(k)
