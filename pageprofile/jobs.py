@@ -8,9 +8,6 @@ write files put them in a fresh folder under the session's shared
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,6 @@ from pageprofile.operators import cleaning, fetch_log, links, pages, profiles, s
 from pageprofile.operators import kmeans as km
 from pageprofile.plans import clustering as cl
 from pageprofile.plans import experiments, ingest
-from pageprofile.schemas import FEATURE_COLUMNS, STORE_COLUMNS
 from pageprofile.session import new_work_dir
 from pageprofile.sources import exports, manifests
 from pageprofile.sources import feature_lines as fl
@@ -197,46 +193,46 @@ def table_counts(spark, tables_dir):
     )
 
 
-def _reference(spark, tables_dir, k: int = cl.REFERENCE_K) -> km.KMeansResult:
-    return cl.reference_clustering(_store(spark, tables_dir), k)
+def _canonical(spark, tables_dir, k: int = cl.CANONICAL_K) -> km.KMeansResult:
+    return cl.canonical_clustering(_store(spark, tables_dir), k)
 
 
 def deterministic_kmeans(spark, tables_dir):
     """Reproducible k-means (k = 4) of the standardized features: url_hash and cluster."""
-    return cl.assignments(_reference(spark, tables_dir))
+    return cl.assignments(_canonical(spark, tables_dir))
 
 
 def assign_clusters(spark, tables_dir):
-    """Nearest final reference centre and squared distance for every cleaned row."""
-    return _reference(spark, tables_dir).assigned.select("url_hash", "cluster", "sq_distance")
+    """Nearest final canonical centre and squared distance for every cleaned row."""
+    return _canonical(spark, tables_dir).assigned.select("url_hash", "cluster", "sq_distance")
 
 
 def cluster_centers(spark, tables_dir):
-    """Final reference centres in scaled space, one row per cluster and feature slot."""
-    return cl.centres_frame(spark, _reference(spark, tables_dir).centres)
+    """Final canonical centres in scaled space, one row per cluster and feature slot."""
+    return cl.centres_frame(spark, _canonical(spark, tables_dir).centres)
 
 
 def silhouette_score(spark, tables_dir):
-    """Mean squared-Euclidean silhouette of the reference clustering."""
-    ev = km.evaluate(_reference(spark, tables_dir))
+    """Mean squared-Euclidean silhouette of the canonical clustering."""
+    ev = km.evaluate(_canonical(spark, tables_dir))
     return spark.createDataFrame([(ev.k, ev.silhouette)], "k INT, silhouette DOUBLE")
 
 
 def wssse(spark, tables_dir):
-    """Within-cluster sum of squared errors of the reference clustering."""
-    result = _reference(spark, tables_dir)
+    """Within-cluster sum of squared errors of the canonical clustering."""
+    result = _canonical(spark, tables_dir)
     return result.assigned.agg(
         F.lit(result.k).cast("int").alias("k"), F.coalesce(F.sum("sq_distance"), F.lit(0.0)).alias("wssse")
     )
 
 
 def cluster_sizes(spark, tables_dir):
-    """Rows per non-empty cluster of the reference clustering."""
-    return _reference(spark, tables_dir).assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    """Rows per non-empty cluster of the canonical clustering."""
+    return _canonical(spark, tables_dir).assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
 
 
 def sweep_k(spark, tables_dir):
-    """Silhouette, error and sizes of the reference clustering for k = 2..8."""
+    """Silhouette, error and sizes of the canonical clustering for k = 2..8."""
     return cl.sweep_k(_store(spark, tables_dir))
 
 
@@ -246,23 +242,28 @@ def best_k(spark, tables_dir):
 
 
 def cluster_profiles(spark, tables_dir):
-    """Mean unscaled features per cluster of the reference clustering."""
-    return profiles.cluster_profiles(_reference(spark, tables_dir).assigned)
+    """Mean unscaled features per cluster of the canonical clustering."""
+    return profiles.cluster_profiles(_canonical(spark, tables_dir).assigned)
 
 
 def cluster_exemplars(spark, tables_dir):
     """Three example pages per cluster by URL order."""
-    return profiles.cluster_exemplars(_reference(spark, tables_dir).assigned)
+    return profiles.cluster_exemplars(_canonical(spark, tables_dir).assigned)
 
 
 def label_clusters(spark, tables_dir):
     """Each cluster's label from its mean length, references and infobox rows."""
-    return profiles.label_clusters(profiles.cluster_profiles(_reference(spark, tables_dir).assigned))
+    return profiles.label_clusters(profiles.cluster_profiles(_canonical(spark, tables_dir).assigned))
 
 
 def cluster_report(spark, tables_dir):
     """Per cluster: size, rounded means, example titles and label."""
-    return profiles.cluster_report(_reference(spark, tables_dir).assigned)
+    return profiles.cluster_report(_canonical(spark, tables_dir).assigned)
+
+
+def page_type_shares(spark, tables_dir):
+    """Share of cleaned pages under each page-type label of the canonical clustering."""
+    return profiles.page_type_shares(_canonical(spark, tables_dir).assigned)
 
 
 def write_evaluation_csv(spark, tables_dir):
@@ -273,20 +274,20 @@ def write_evaluation_csv(spark, tables_dir):
 
 def write_profiles_csv(spark, tables_dir):
     """Cluster profiles written as CSV and read back."""
-    prof = profiles.cluster_profiles(_reference(spark, tables_dir).assigned)
+    prof = profiles.cluster_profiles(_canonical(spark, tables_dir).assigned)
     path = exports.write_profiles_csv(prof, new_work_dir(spark, "profiles"))
     return exports.read_profiles_csv(spark, path)
 
 
 def write_assignments_csv(spark, tables_dir):
     """Every clustered row with url, title, cluster and unscaled features, written as CSV and read back."""
-    assigned = _reference(spark, tables_dir).assigned
+    assigned = _canonical(spark, tables_dir).assigned
     path = exports.write_assignments_csv(assigned, new_work_dir(spark, "assignments"))
     return exports.read_assignments_csv(spark, path)
 
 
 def compare_scaling(spark, tables_dir):
-    """Reference clustering with standardization off and on for k = 2..5."""
+    """Canonical clustering with standardization off and on for k = 2..5."""
     return cl.compare_scaling(_store(spark, tables_dir))
 
 
@@ -411,7 +412,7 @@ def export_features_jsonl(spark, tables_dir):
 
 
 def cluster_new_pages(spark, tables_dir):
-    """Freshly extracted pages assigned to the store's reference clusters."""
+    """Freshly extracted pages assigned to the store's canonical clusters."""
     fresh = _records(spark, tables_dir)
     return cl.cluster_new_pages(_store(spark, tables_dir), fresh)
 

@@ -90,7 +90,7 @@ def approx_feature_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+# -- expected-result SQL (DuckDB dialect, tables registered as views by name) ---------------
 
 CLEAN_FEATURES_SQL = """
 SELECT url_hash, url, title,

@@ -310,7 +310,7 @@ def approx_elapsed_percentiles(attempts: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+# -- expected-result SQL (DuckDB dialect, tables registered as views by name) ---------------
 
 DEDUPE_FETCH_LOG_SQL = """
 SELECT attempt_id, any_value(run_id) AS run_id, any_value(url) AS url,

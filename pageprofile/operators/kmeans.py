@@ -442,7 +442,7 @@ def persisted(points: DataFrame) -> DataFrame:
 
 
 def fit_mllib_kmeans(points: DataFrame, k: int, seed: int = KMEANS_SEED) -> KMeansModel:
-    """MLlib k-means with the reference settings: 20 iterations, tol 1e-4, k-means|| in 2 steps."""
+    """MLlib k-means with the usual seeded settings: 20 iterations, tol 1e-4, k-means|| in 2 steps."""
     vectors = VectorAssembler(inputCols=VEC, outputCol="features").transform(points)
     km = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, initMode="k-means||", initSteps=2)
     return km.fit(vectors.select("features"))

@@ -204,7 +204,7 @@ def extract_page_features(manifests: DataFrame, pages: DataFrame) -> DataFrame:
     return feature_records(manifest_urls(manifests), current_page_features(pages))
 
 
-# -- reference SQL (DuckDB dialect, tables registered as views by name) ---------------
+# -- expected-result SQL (DuckDB dialect, tables registered as views by name) ---------------
 
 LATEST_PAGE_FETCH_SQL = """
 WITH r AS (

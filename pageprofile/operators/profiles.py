@@ -100,3 +100,28 @@ def cluster_report(assigned: DataFrame) -> DataFrame:
         .select("cluster", "size", *FEATURE_COLUMNS, "examples", "label")
         .orderBy("cluster")
     )
+
+
+def page_type_shares(assigned: DataFrame) -> DataFrame:
+    """Per page-type label: how many clusters carry it, their pages, and the share of all pages.
+
+    Labels come from each cluster's unrounded means; at most five labels
+    exist, so the final window over them is tiny.
+    """
+    prof = profiles_with_size(assigned)
+    labelled = prof.select(
+        "size",
+        label_expr(F.col("page_length_chars"), F.col("num_references"), F.col("num_infobox_rows")).alias(
+            "label"
+        ),
+    )
+    per_label = labelled.groupBy("label").agg(
+        F.count(F.lit(1)).alias("clusters"), F.sum("size").alias("pages")
+    )
+    total = Window.partitionBy()
+    return per_label.select(
+        "label",
+        "clusters",
+        "pages",
+        (F.col("pages") / F.sum("pages").over(total)).alias("share"),
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL of every query whose answer SQL can state exactly.
+"""Expected-result SQL of every query whose answer SQL can state exactly.
 
 The statements use the DuckDB dialect over the crawl tables registered as
 views under their table names; tests compare each query with its statement.

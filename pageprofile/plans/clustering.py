@@ -1,4 +1,4 @@
-"""Analysis jobs over the feature store: the reference clustering, sweeps and the full run."""
+"""Analysis jobs over the feature store: the canonical clustering, sweeps and the full run."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from pageprofile.operators.profiles import label_expr, profiles_with_size
 from pageprofile.schemas import DEFAULT_K_RANGE, FEATURE_COLUMNS, KMEANS_SEED
 from pageprofile.sources import exports
 
-REFERENCE_K = 4
+CANONICAL_K = 4
 
 SWEEP_SCHEMA = StructType(
     [
@@ -45,7 +45,7 @@ def scaled_points(store: DataFrame) -> tuple[DataFrame, km.Scaler]:
     return km.to_points(clean, scaler), scaler
 
 
-def reference_clustering(store: DataFrame, k: int = REFERENCE_K) -> km.KMeansResult:
+def canonical_clustering(store: DataFrame, k: int = CANONICAL_K) -> km.KMeansResult:
     """Deterministic k-means of the standardized cleaned features."""
     points, _ = scaled_points(store)
     return km.deterministic_kmeans(points, k)
@@ -256,8 +256,8 @@ def _run_schema() -> StructType:
     return StructType(fields)
 
 
-def cluster_new_pages(store: DataFrame, new_records: DataFrame, k: int = REFERENCE_K) -> DataFrame:
-    """Assign new feature records to the store's reference clusters without refitting.
+def cluster_new_pages(store: DataFrame, new_records: DataFrame, k: int = CANONICAL_K) -> DataFrame:
+    """Assign new feature records to the store's canonical clusters without refitting.
 
     The new rows are scaled with the store's fitted means and deviations and
     go to the nearest final centre (ties to the lower id).

@@ -24,7 +24,9 @@ def experiment_report(attempts: DataFrame, runs: DataFrame, out_dir: str) -> Exp
     Writes one JSON document per experiment (``{experiment, arms: [...]}``)
     and one summary document keyed by experiment.
     """
-    full = fetch_log.experiment_report(attempts, runs)
+    # one row per crawl run: checkpointed so the three outputs below read the
+    # fetch log (and remove its copies) once
+    full = fetch_log.experiment_report(attempts, runs).checkpoint()
     docs = full.groupBy("experiment").agg(
         F.array_sort(F.collect_list(F.struct("run_id", "report"))).alias("arms")
     )
@@ -49,7 +51,7 @@ def write_metrics_report(attempts: DataFrame, runs: DataFrame, out_dir: str) ->
     Writes one JSON file per experiment and a summary JSON keyed by experiment;
     returns the per-experiment rows (experiment, n_arms, report_json).
     """
-    reports = fetch_log.arm_reports(fetch_log.run_metrics(attempts, runs))
+    reports = fetch_log.arm_reports(fetch_log.run_metrics(attempts, runs)).checkpoint()
     write_json_documents(reports, f"{out_dir}/experiments", ["experiment"], "report_json")
     key = F.regexp_extract(F.to_json(F.array("experiment")), r"^\[(.*)\]$", 1)
     summary = reports.agg(

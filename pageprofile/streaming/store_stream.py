@@ -19,7 +19,6 @@ from pageprofile.functions.page_udfs import ARTICLE_FEATURE_COLUMNS, scan_articl
 from pageprofile.operators import store
 from pageprofile.operators.pages import page_status_expr
 from pageprofile.schemas import STORE_SCHEMA
-from pageprofile.sources import feature_lines as fl
 
 
 def _committed_versions(spark: SparkSession, state_dir: str) -> list[int]:

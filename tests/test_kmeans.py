@@ -67,7 +67,7 @@ def points_of(spark, tables_dir):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_reference_clustering_matches_brute_force(spark, request, which):
+def test_canonical_clustering_matches_brute_force(spark, request, which):
     points, keys, x = points_of(spark, request.getfixturevalue(which))
     result = km.deterministic_kmeans(points, 4)
     centres, lab, dist = brute_kmeans(keys, x, 4)
@@ -156,7 +156,7 @@ def test_best_k_tie_goes_to_smaller_k(spark):
 
 def test_cluster_report_and_exemplars(spark, sf001):
     store = read_table(spark, sf001, "feature_store")
-    assigned = cl.reference_clustering(store, 4).assigned
+    assigned = cl.canonical_clustering(store, 4).assigned
     rep = {r["cluster"]: r for r in profiles.cluster_report(assigned).collect()}
     ex = profiles.cluster_exemplars(assigned).collect()
     members = {}
@@ -184,3 +184,18 @@ def test_mllib_fit_laws(spark, sf001):
     for r in rows:
         for j, v in enumerate(r["centre"]):
             assert lo[j] - 1e-9 <= v <= hi[j] + 1e-9
+
+
+def test_page_type_shares_cover_every_page(spark, sf001):
+    store = read_table(spark, sf001, "feature_store")
+    assigned = cl.canonical_clustering(store, 4).assigned
+    shares = profiles.page_type_shares(assigned).collect()
+    report = profiles.cluster_report(assigned).collect()
+    assert sum(r["pages"] for r in shares) == clean_features(store).count()
+    assert sum(r["share"] for r in shares) == pytest.approx(1.0)
+    by_label = {}
+    for r in report:
+        by_label.setdefault(r["label"], []).append(r["size"])
+    assert {r["label"]: (r["clusters"], r["pages"]) for r in shares} == {
+        k: (len(v), sum(v)) for k, v in by_label.items()
+    }
