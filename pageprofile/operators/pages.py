@@ -86,13 +86,21 @@ def read_url_manifest(manifests: DataFrame) -> DataFrame:
 
 
 def first_n_urls(manifests: DataFrame, runs: DataFrame) -> DataFrame:
-    """The first N entries by seq of every manifest, N being the target count of its run."""
+    """The first N entries by seq of every manifest, N being the target count of its run.
+
+    The largest cap over all runs (one number from the small runs table) is
+    also applied as a literal rank limit, which Spark pushes below the shuffle
+    as a per-task group limit, so a very large manifest never reaches one task
+    whole.
+    """
     entries = read_url_manifest(manifests).join(
         runs.select("run_id", F.col("target_count").alias("n")), "run_id"
     )
+    largest = runs.agg(F.max("target_count")).first()[0] or 0
     w = Window.partitionBy("request_id", "written_at").orderBy("seq", "url", "title")
     return (
         entries.withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") <= F.lit(int(largest)))
         .filter(F.col("_rank") <= F.col("n"))
         .select("run_id", "request_id", "written_at", "seq", "title", "url")
     )
