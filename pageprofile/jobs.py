@@ -100,8 +100,8 @@ def validate_feature_records(spark, tables_dir):
     lines = _t(spark, tables_dir, "feature_lines")
     quarantined, passing = fl.validate_feature_records(lines)
     out = new_work_dir(spark, "validated-lines")
-    quarantined.join(lines, ["batch_id", "line_no"]).write.mode("overwrite").parquet(f"{out}/quarantine")
-    passing.write.mode("overwrite").parquet(f"{out}/valid")
+    quarantined.join(lines, ["batch_id", "line_no"]).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    passing.write.mode("errorifexists").parquet(f"{out}/valid")
     return spark.read.parquet(f"{out}/quarantine").select("batch_id", "line_no", "reason")
 
 

@@ -41,7 +41,7 @@ def experiment_report(attempts: DataFrame, runs: DataFrame, out_dir: str) -> Exp
             {"ignoreNullFields": "false"},
         ).alias("summary")
     )
-    summary.coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary")
+    summary.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/summary")
     return ExperimentReport(full.drop("report"), docs_path, f"{out_dir}/summary")
 
 
@@ -61,5 +61,5 @@ def write_metrics_report(attempts: DataFrame, runs: DataFrame, out_dir: str) ->
             F.lit("}"),
         ).alias("summary")
     )
-    summary.coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary")
+    summary.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/summary")
     return reports

@@ -6,14 +6,15 @@ arrives in ``logged_at`` order, so duplicates are dropped with
 state only spans the watermark delay, not the whole history.
 
 Aggregates run in update mode; each micro-batch's changed rows are written
-to a changelog folder keyed by batch id (overwritten when a batch is
-replayed, so a restart never double counts), and the current result is the
+to a changelog folder keyed by batch id (a replayed batch writes the same
+rows again, so a restart never double counts), and the current result is the
 latest row per key in the changelog.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,14 @@ def deduped_attempts(stream: DataFrame, delay: str) -> DataFrame:
 
 
 def changelog_writer(path: str):
-    """A foreachBatch sink that writes each micro-batch's rows under ``batch=<id>``."""
+    """A foreachBatch sink that writes each micro-batch's rows under ``batch=<id>``.
+
+    Each attempt writes a new ``attempt=`` folder; a replayed batch writes the
+    same rows again, which the latest-per-key read treats as one.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:10]}")
 
     return write
 
@@ -56,7 +61,7 @@ def changelog_writer(path: str):
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest changelog row of every key (rows of later batches replace earlier ones)."""
     log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in keys and c != "batch"]
+    cols = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 

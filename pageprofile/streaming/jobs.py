@@ -9,6 +9,8 @@ current as files arrive.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pageprofile.session import new_work_dir
@@ -57,8 +59,9 @@ def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files:
     stream = stream_table(spark, source_dir, "article_pages", max_files)
     _run(store_stream.page_extraction_stream(stream), fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
     results = store_stream.page_results(spark.read.parquet(f"{work}/changes"))
-    results.write.mode("overwrite").parquet(f"{work}/results")
-    return spark.read.parquet(f"{work}/results")
+    path = f"{work}/results/{uuid.uuid4().hex[:10]}"
+    results.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # -- jobs over a table folder ---------------------------------------------------------

@@ -3,15 +3,14 @@
 ``feature_upsert_batch`` is a foreachBatch body.  Because the store merge is
 order-independent (latest supplier per key and field by position), each
 micro-batch merges its lines into the previous merge state and writes the
-new state and a new store snapshot under its batch id.  A replayed batch
-reads the same previous version and overwrites the same folders, so a
-restart neither loses nor double-applies lines, and late batches with lower
-ids still end up ordered correctly.
+new state and a new store snapshot into new folders, committed by a log row.
+A replayed batch merges onto the same previous version again, so a restart
+neither loses nor double-applies lines, and late batches with lower ids
+still end up ordered correctly.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,39 +20,43 @@ from pageprofile.operators.pages import page_status_expr
 from pageprofile.schemas import STORE_SCHEMA
 
 
-def _committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{state_dir}/log").select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r["version"] for r in rows)
-
-
 def feature_upsert_batch(base_store: DataFrame, state_dir: str):
     """foreachBatch body merging a micro-batch of feature lines into the store."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _committed_versions(spark, state_dir) if v < batch_id]
-        store.quarantine_invalid(batch).write.mode("overwrite").parquet(
-            f"{state_dir}/quarantine/v={batch_id}"
-        )
+        last = store.committed(spark, state_dir)
+        tag = store.attempt_tag(batch_id)
+        store.quarantine_invalid(batch).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{tag}")
         rows = store.record_state_rows(batch)
-        if earlier:
-            rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/v={earlier[-1]}"))
-        store.reduce_state(rows).write.mode("overwrite").parquet(f"{state_dir}/state/v={batch_id}")
-        state = spark.read.parquet(f"{state_dir}/state/v={batch_id}")
-        store.write_snapshot(store.finalize(state, base_store), f"{state_dir}/store/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version BIGINT").write.mode("append").parquet(f"{state_dir}/log")
+        if last is not None and last[0] < batch_id:
+            rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/{last[1]}"))
+        elif last is not None:
+            # a replayed micro-batch: merge onto the version before it
+            earlier = _version_before(spark, state_dir, batch_id)
+            if earlier is not None:
+                rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/{earlier}"))
+        store.reduce_state(rows).write.mode("errorifexists").parquet(f"{state_dir}/state/{tag}")
+        state = spark.read.parquet(f"{state_dir}/state/{tag}")
+        store.write_snapshot(store.finalize(state, base_store), f"{state_dir}/store/{tag}")
+        spark.createDataFrame([(batch_id, tag)], "version BIGINT, tag STRING").write.mode("append").parquet(
+            f"{state_dir}/log"
+        )
 
     return process
 
 
+def _version_before(spark: SparkSession, state_dir: str, version: int) -> str | None:
+    log = spark.read.parquet(f"{state_dir}/log").filter(F.col("version") < version)
+    row = log.agg(F.max(F.struct("version", "tag")).alias("last")).first()["last"]
+    return None if row is None else row["tag"]
+
+
 def latest_snapshot(spark: SparkSession, state_dir: str, base_store: DataFrame) -> DataFrame:
-    versions = _committed_versions(spark, state_dir)
-    if not versions:
+    last = store.committed(spark, state_dir)
+    if last is None:
         return store.conform(base_store)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{state_dir}/store/v={versions[-1]}")
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{state_dir}/store/{last[1]}")
 
 
 PAGE_RESULT_COLUMNS = [
