@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import html
 import re
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 VOID = frozenset(
@@ -48,7 +47,90 @@ SPECIAL = frozenset(
 INVISIBLE = frozenset(("script", "style"))
 IGNORED_WRAPPERS = frozenset(("html", "head", "body"))
 ASCII_WS = " \t\n\r\f"
-_TAG_START = re.compile(r"<[A-Za-z/!?]")
+
+
+# -- tokenizer -------------------------------------------------------------------
+#
+# One compiled pattern finds the next markup token; text between tokens is
+# emitted with character references decoded.  Raw-text elements (script,
+# style) run to their end tag.  A token cut off by the end of input is
+# dropped, as an HTML5 tokenizer drops a tag or comment at end of file.
+
+RAW_TEXT = frozenset(("script", "style"))
+_TOKEN = re.compile(
+    r"<(?:"
+    r"(?P<comment>!--)"
+    r"|(?P<decl>[!?])"
+    r"|/(?P<end>[A-Za-z][^\t\n\f\r />]*)"
+    r"|(?P<start>[A-Za-z][^\t\n\f\r />]*)"
+    r")"
+)
+_START_REST = re.compile(
+    r"""(?P<attrs>(?:[\t\n\f\r /]*[^\t\n\f\r />][^\t\n\f\r /=>]*"""
+    r"""(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:"[^"]*"|'[^']*'|[^\t\n\f\r >]*))?)*)[\t\n\f\r /]*>"""
+)
+_ATTR = re.compile(
+    r"""[\t\n\f\r /]*(?P<name>[^\t\n\f\r />][^\t\n\f\r /=>]*)"""
+    r"""(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?P<value>"[^"]*"|'[^']*'|[^\t\n\f\r >]*))?"""
+)
+_END_REST = re.compile(r"[^>]*>")
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\f\r />])", re.IGNORECASE) for tag in RAW_TEXT}
+
+
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        value = m.group("value")
+        if value is not None:
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            value = html.unescape(value)
+        out.append((m.group("name").lower(), value))
+    return out
+
+
+def tokenize(markup: str):
+    """Yield ("start", tag, attrs), ("end", tag) and ("text", data) tokens of ``markup``."""
+    pos, n = 0, len(markup)
+    unescape = html.unescape
+    while pos < n:
+        m = _TOKEN.search(markup, pos)
+        if m is None:
+            yield ("text", unescape(markup[pos:]))
+            return
+        start, after, kind = m.start(), m.end(), m.lastgroup
+        if start > pos:
+            yield ("text", unescape(markup[pos:start]))
+        if kind == "comment":
+            close = markup.find("-->", after)
+            if close < 0:
+                return
+            pos = close + 3
+        elif kind == "decl":
+            close = markup.find(">", after)
+            if close < 0:
+                return
+            pos = close + 1
+        elif kind == "end":
+            rest = _END_REST.match(markup, after)
+            if rest is None:
+                return
+            yield ("end", markup[start + 2 : after].lower())
+            pos = rest.end()
+        else:
+            rest = _START_REST.match(markup, after)
+            if rest is None:
+                return
+            tag = markup[start + 1 : after].lower()
+            attr_text = rest.group("attrs")
+            yield ("start", tag, _attrs(attr_text) if attr_text else [], markup[rest.end() - 2] == "/")
+            pos = rest.end()
+            if tag in RAW_TEXT:
+                close = _RAW_END[tag].search(markup, pos)
+                end = close.start() if close else n
+                if end > pos:
+                    yield ("raw", markup[pos:end])
+                pos = end
 
 
 class Node:
@@ -67,14 +149,13 @@ class Node:
         self.href = seen.get("href") if tag == "a" else None
 
 
-class TreeScanner(HTMLParser):
+class TreeScanner:
     """Maintains the HTML5 stack of open elements and reports element events.
 
     Subclasses override :meth:`opened`, :meth:`closed` and :meth:`text`.
     """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.stack: list[Node] = []
         self.foreign = 0
 
@@ -237,16 +318,19 @@ class TreeScanner(HTMLParser):
 
     # -- driving -------------------------------------------------------------
     def scan(self, markup: str) -> None:
-        self.feed(markup)
-        rest = self.rawdata
-        if rest:
-            # Input ended inside a tag or comment: that token is dropped, as an
-            # HTML5 tokenizer does at end of file; trailing text is kept.
-            m = _TAG_START.search(rest)
-            tail = rest[: m.start()] if m else rest
-            if tail and not (self.stack and self.stack[-1].tag in INVISIBLE):
-                self.text(html.unescape(tail))
-            self.rawdata = ""
+        for token in tokenize(markup):
+            kind = token[0]
+            if kind == "text":
+                self.text(token[1])
+            elif kind == "start":
+                if token[3]:
+                    self.handle_startendtag(token[1], token[2])
+                else:
+                    self.handle_starttag(token[1], token[2])
+            elif kind == "end":
+                self.handle_endtag(token[1])
+            else:
+                self.text(token[1])
         while self.stack:
             self._pop()
 
