@@ -2,7 +2,8 @@
 
 The fetch log holds one row per page-load attempt and is the largest table;
 about one row in a hundred was delivered twice.  Every metric first removes
-those copies by ``attempt_id`` (one shuffle on a uniformly distributed key),
+those copies with a hash ``distinct`` over ``attempt_id`` and the columns it
+needs (one shuffle on a key led by the uniformly distributed attempt id),
 then aggregates per run with map-side partial aggregation, so the hot URL
 that holds a tenth of all rows never lands in one task.  Per-run results are
 tiny and are joined to the fixed ``crawl_runs`` table.
@@ -27,20 +28,24 @@ LOG_COLUMNS = [
 
 
 def dedupe_fetch_log(attempts: DataFrame) -> DataFrame:
-    """One row per attempt with all its columns, and how many extra copies were dropped."""
-    return (
-        attempts.groupBy("attempt_id")
-        .agg(
-            *[F.first(c).alias(c) for c in LOG_COLUMNS if c != "attempt_id"],
-            (F.count(F.lit(1)) - 1).cast("int").alias("dup_copies"),
-        )
-        .select(*LOG_COLUMNS, "dup_copies")
+    """One row per attempt with all its columns, and how many extra copies were dropped.
+
+    Copies of an attempt are identical, so grouping by every column is
+    grouping by attempt: a hash aggregate with a count, no sort.
+    """
+    return attempts.groupBy(*LOG_COLUMNS).agg(
+        (F.count(F.lit(1)) - 1).cast("int").alias("dup_copies")
     )
 
 
-def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """The fetch log with copies of an attempt counted once."""
-    return attempts.dropDuplicates(["attempt_id"])
+def unique_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
+    """The fetch log with copies of an attempt counted once, keeping ``columns``.
+
+    Copies share every column, so the distinct (attempt_id, columns) rows are
+    the distinct attempts.  ``distinct`` runs as a hash aggregate on exactly
+    the columns a metric needs, and the scan reads only those.
+    """
+    return attempts.select("attempt_id", *(columns or LOG_COLUMNS[1:])).distinct()
 
 
 def _rate(n: Column, total: Column) -> Column:
@@ -75,7 +80,7 @@ COUNTER_COLUMNS = ["total", "success", "failures", "timeouts", "empty_fields"]
 
 def extraction_stats(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Counters and rates for every crawl run, zero for runs without attempts."""
-    counters = run_counters(unique_attempts(attempts))
+    counters = run_counters(unique_attempts(attempts, "run_id", "status", "empty_field"))
     joined = runs.select("run_id").join(counters, "run_id", "left").fillna(0, COUNTER_COLUMNS)
     return with_rates(joined).select(
         "run_id",
@@ -106,7 +111,7 @@ def with_throughput(timing: DataFrame) -> DataFrame:
 
 def throughput_stats(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Total fetch seconds, seconds per page and pages per minute for every crawl run."""
-    timing = run_timing(unique_attempts(attempts))
+    timing = run_timing(unique_attempts(attempts, "run_id", "elapsed_s"))
     joined = (
         runs.select("run_id")
         .join(timing, "run_id", "left")
@@ -121,7 +126,7 @@ def throughput_stats(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_metrics(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Counters, rates and timing of every crawl run in one pass over the log."""
-    unique = unique_attempts(attempts)
+    unique = unique_attempts(attempts, "run_id", "status", "empty_field", "elapsed_s")
     status = F.col("status")
     per_run = unique.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total"),
@@ -261,7 +266,7 @@ def arm_reports(metrics: DataFrame) -> DataFrame:
 
 def url_fetch_topk(attempts: DataFrame, k: int = 20) -> DataFrame:
     """The k most often fetched URLs with attempts and failures; ties by URL in binary order."""
-    per_url = unique_attempts(attempts).groupBy("url").agg(
+    per_url = unique_attempts(attempts, "url", "status").groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status").isin("timeout", "error")).alias("failures"),
     )
@@ -280,7 +285,7 @@ def late_log_rows(attempts: DataFrame, late_after_s: float = 3600.0) -> DataFram
     """Per run and start day: attempts, rows logged late, and the largest logging delay."""
     delay = delay_seconds("started_at", "logged_at")
     return (
-        unique_attempts(attempts)
+        unique_attempts(attempts, "run_id", "started_at", "logged_at")
         .select("run_id", F.to_date("started_at").alias("day"), delay.alias("delay_s"))
         .groupBy("run_id", "day")
         .agg(
@@ -301,7 +306,7 @@ def approx_distinct_urls(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_elapsed_percentiles(attempts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per run, approximate median and 95th percentile of elapsed seconds (rank error 1/accuracy)."""
-    timed = unique_attempts(attempts).filter(F.col("elapsed_s").isNotNull())
+    timed = unique_attempts(attempts, "run_id", "elapsed_s").filter(F.col("elapsed_s").isNotNull())
     q = F.percentile_approx("elapsed_s", [0.5, 0.95], accuracy)
     return (
         timed.groupBy("run_id")
