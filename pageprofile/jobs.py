@@ -334,6 +334,11 @@ def page_status(spark, tables_dir):
     return pages.page_status(_t(spark, tables_dir, "url_manifests"), _features(spark, tables_dir))
 
 
+def stale_store_records(spark, tables_dir):
+    """Store records older than the latest stored fetch of their URL (candidates for re-extraction)."""
+    return pages.stale_store_records(_store(spark, tables_dir), _t(spark, tables_dir, "article_pages"))
+
+
 def attach_pages(spark, tables_dir):
     """Every manifest entry with the fetch_id of its URL's current page."""
     return pages.attach_pages(_t(spark, tables_dir, "url_manifests"), _t(spark, tables_dir, "article_pages"))

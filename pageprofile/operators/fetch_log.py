@@ -397,3 +397,38 @@ SELECT run_id, day, count(*) AS attempts, count(*) FILTER (WHERE delay_s > 3600)
        CAST(max(delay_s) AS DOUBLE) AS max_delay_s
 FROM d GROUP BY run_id, day
 """
+
+EXPERIMENT_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+m AS (
+  SELECT r.run_id, r.experiment, r.arm,
+         count(a.attempt_id) AS total,
+         count(*) FILTER (WHERE a.status = 'success') AS success,
+         count(*) FILTER (WHERE a.status IN ('timeout', 'error')) AS failures,
+         count(*) FILTER (WHERE a.status = 'timeout') AS timeouts,
+         count(*) FILTER (WHERE a.status = 'success' AND a.empty_field) AS empty_fields,
+         count(a.elapsed_s) AS timed, coalesce(sum(a.elapsed_s), 0.0) AS total_time
+  FROM crawl_runs r LEFT JOIN a ON a.run_id = r.run_id GROUP BY r.run_id, r.experiment, r.arm),
+s AS (
+  SELECT *, 100.0 * failures / greatest(1, total) AS failure_rate,
+         100.0 * timeouts / greatest(1, total) AS timeout_rate,
+         100.0 * empty_fields / greatest(1, total) AS empty_fields_rate,
+         CASE WHEN timed = 0 THEN NULL ELSE total_time / timed END AS avg_time_per_page,
+         CASE WHEN total_time = 0 THEN NULL ELSE 60.0 * timed / total_time END AS pages_per_minute
+  FROM m),
+b AS (SELECT experiment, min(run_id) AS baseline_run_id FROM crawl_runs GROUP BY experiment)
+SELECT s.run_id, s.experiment, s.arm, s.total, s.success, s.failures, s.timeouts, s.empty_fields,
+       s.failure_rate, s.timeout_rate, s.empty_fields_rate, s.total_time, s.avg_time_per_page,
+       s.pages_per_minute, b.baseline_run_id,
+       CASE WHEN s.run_id = b.baseline_run_id THEN NULL ELSE base.failure_rate - s.failure_rate END
+         AS failure_rate_diff,
+       CASE WHEN s.run_id = b.baseline_run_id THEN NULL ELSE s.avg_time_per_page - base.avg_time_per_page END
+         AS time_overhead_s,
+       CASE WHEN s.run_id = b.baseline_run_id OR base.avg_time_per_page = 0 THEN NULL
+            ELSE 100.0 * (s.avg_time_per_page - base.avg_time_per_page) / base.avg_time_per_page END
+         AS time_overhead_pct,
+       CASE WHEN s.run_id = b.baseline_run_id OR s.pages_per_minute = 0 THEN NULL
+            ELSE base.pages_per_minute / s.pages_per_minute END AS throughput_ratio
+FROM s JOIN b ON s.experiment = b.experiment
+JOIN s AS base ON base.run_id = b.baseline_run_id
+"""

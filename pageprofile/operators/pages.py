@@ -259,3 +259,44 @@ cur AS (SELECT url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM a
 SELECT m.request_id, m.written_at, m.seq, m.title, m.url, cur.fetch_id
 FROM m LEFT JOIN cur ON cur.url = m.url
 """
+
+
+def stale_store_records(store: DataFrame, pages: DataFrame) -> DataFrame:
+    """Store records older than the current stored fetch of their URL.
+
+    These are the records a re-extraction would refresh: the store's
+    ``scraped_at`` (ISO text, read as local time) is earlier than the
+    ``fetched_at`` of the URL's latest stored page.  Records whose URL has no
+    stored page, or whose time cannot be read, are not listed.
+    """
+    current = latest_page_fetch(pages).select("url", "fetch_id", "fetched_at")
+    stamped = store.select(
+        "url_hash", "url", "scraped_at", F.try_to_timestamp(F.col("scraped_at")).cast("timestamp_ntz").alias("_t")
+    )
+    return (
+        stamped.join(current, "url")
+        .filter(F.col("_t") < F.col("fetched_at"))
+        .select(
+            "url_hash",
+            "url",
+            "scraped_at",
+            "fetch_id",
+            "fetched_at",
+            (F.timestamp_diff("MICROSECOND", F.col("_t"), F.col("fetched_at")) / F.lit(86_400_000_000.0)).alias(
+                "days_behind"
+            ),
+        )
+    )
+
+STALE_STORE_RECORDS_SQL = """
+WITH cur AS (
+  SELECT url, fetch_id, fetched_at FROM (
+    SELECT url, fetch_id, fetched_at,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rk
+    FROM article_pages) WHERE rk = 1),
+s AS (SELECT url_hash, url, scraped_at, try_cast(scraped_at AS TIMESTAMP) AS t FROM feature_store)
+SELECT s.url_hash, s.url, s.scraped_at, cur.fetch_id, cur.fetched_at,
+       date_diff('microsecond', s.t, cur.fetched_at) / 86400000000.0 AS days_behind
+FROM s JOIN cur ON cur.url = s.url
+WHERE s.t < cur.fetched_at
+"""

@@ -11,6 +11,7 @@ ORACLE_SQL: dict[str, str] = {
     "extraction_stats": fetch_log.EXTRACTION_STATS_SQL,
     "throughput_stats": fetch_log.THROUGHPUT_STATS_SQL,
     "compare_variants": fetch_log.COMPARE_VARIANTS_SQL,
+    "experiment_report": fetch_log.EXPERIMENT_REPORT_SQL,
     "url_fetch_topk": fetch_log.URL_FETCH_TOPK_SQL,
     "late_log_rows": fetch_log.LATE_LOG_ROWS_SQL,
     "clean_features": cleaning.CLEAN_FEATURES_SQL,
@@ -26,4 +27,5 @@ ORACLE_SQL: dict[str, str] = {
     "first_n_urls": pages.FIRST_N_URLS_SQL,
     "url_first_seen": pages.URL_FIRST_SEEN_SQL,
     "attach_pages": pages.ATTACH_PAGES_SQL,
+    "stale_store_records": pages.STALE_STORE_RECORDS_SQL,
 }

@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a deployment should give the session for these jobs: adaptive
-# execution for skewed keys and small shuffles, and small Arrow batches so a
-# Python worker never holds thousands of megabyte-sized pages at once.
+# execution for skewed keys and small shuffles, small Arrow batches so a
+# Python worker never holds thousands of megabyte-sized pages at once, and
+# RocksDB for streaming state that outgrows executor memory (seen URLs,
+# remembered attempt ids).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
