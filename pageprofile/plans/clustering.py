@@ -156,9 +156,10 @@ def fitted_sweep(store: DataFrame, k_range=DEFAULT_K_RANGE, seed: int = KMEANS_S
         model = km.fit_mllib_kmeans(cached, k, seed)
         models[k] = model
         pred = model.transform(vectors)
-        sizes = {r["prediction"]: r["count"] for r in pred.groupBy("prediction").count().collect()}
+        summary = model.summary
+        sizes = {i: int(n) for i, n in enumerate(summary.clusterSizes) if n > 0}
         sil = evaluator.evaluate(pred) if len(sizes) > 1 else None
-        rows.append((k, sil, float(model.summary.trainingCost), dict(sorted(sizes.items()))))
+        rows.append((k, sil, float(summary.trainingCost), dict(sorted(sizes.items()))))
     return FittedSweep(points=cached, scaler=scaler, models=models, rows=rows)
 
 
