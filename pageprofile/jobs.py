@@ -91,8 +91,11 @@ def approx_elapsed_percentiles(spark, tables_dir):
 
 
 def read_features_jsonl(spark, tables_dir):
-    """Typed feature records from the valid exported JSON lines."""
-    return fl.read_features_jsonl(_t(spark, tables_dir, "feature_lines"))
+    """Typed feature records from the valid exported JSON lines; invalid lines are counted per batch."""
+    lines = _t(spark, tables_dir, "feature_lines")
+    out = new_work_dir(spark, "read-lines")
+    fl.count_invalid_lines(lines).write.mode("errorifexists").parquet(f"{out}/invalid_counts")
+    return fl.read_features_jsonl(lines)
 
 
 def validate_feature_records(spark, tables_dir):
@@ -292,8 +295,9 @@ def compare_scaling(spark, tables_dir):
 
 
 def kmeans_fit(spark, tables_dir):
-    """Seeded MLlib k-means (k = 2): centres and sizes."""
-    centres, _model = cl.kmeans_fit(_store(spark, tables_dir))
+    """Seeded MLlib k-means (k = 2): centres and sizes; the fitted model is saved for reuse."""
+    centres, model = cl.kmeans_fit(_store(spark, tables_dir))
+    model.write().save(f"{new_work_dir(spark, 'kmeans-model')}/model")
     return centres
 
 
@@ -389,8 +393,18 @@ def _records(spark, tables_dir):
 
 
 def extract_page_features(spark, tables_dir):
-    """Twelve-field feature records of every manifest URL whose current page loads."""
-    return _records(spark, tables_dir)
+    """Twelve-field feature records of every manifest URL whose current page loads.
+
+    Each page's HTML is read once: the parsed current pages are checkpointed,
+    the per-URL status and empty-field flag (the run counters' input) are
+    written beside the records, and the records come from the same checkpoint.
+    """
+    manifest = _t(spark, tables_dir, "url_manifests")
+    features = pages.current_page_features(_t(spark, tables_dir, "article_pages")).checkpoint()
+    urls = pages.manifest_urls(manifest)
+    out = new_work_dir(spark, "extraction")
+    pages.fetch_outcomes(urls.select("url"), features).write.mode("errorifexists").parquet(f"{out}/outcomes")
+    return pages.feature_records(urls, features)
 
 
 def append_features(spark, tables_dir):

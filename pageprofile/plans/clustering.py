@@ -224,6 +224,8 @@ def clustering_run(store: DataFrame, out_dir: str, k_range=DEFAULT_K_RANGE) -> C
         fitted.points.unpersist()
         return ClusteringRun(empty, evaluation, None, outputs, time.perf_counter() - started)
     model = fitted.models[best]
+    model.write().save(f"{out_dir}/model")
+    outputs["model"] = f"{out_dir}/model"
     pred = model.transform(_vectors(fitted.points)).withColumn(
         "cluster", F.col("prediction").cast("int")
     )

@@ -133,6 +133,12 @@ def read_features_jsonl(lines: DataFrame) -> DataFrame:
     )
 
 
+def count_invalid_lines(lines: DataFrame) -> DataFrame:
+    """Per batch, the lines that give no record (not JSON, not an object, or no url_hash)."""
+    p = parsed(lines).select("batch_id", is_valid_record(F.col("v")).alias("ok"))
+    return p.groupBy("batch_id").agg(F.count_if(~F.coalesce(F.col("ok"), F.lit(False))).alias("invalid_lines"))
+
+
 def cast_features(lines: DataFrame) -> DataFrame:
     """The six counts of each valid record as doubles, with how many present values were lost."""
     p = valid_records(lines)
