@@ -389,7 +389,8 @@ def num_images(spark, tables_dir):
 
 
 def _records(spark, tables_dir):
-    return pages.extract_page_features(_t(spark, tables_dir, "url_manifests"), _t(spark, tables_dir, "article_pages"))
+    manifest = _t(spark, tables_dir, "url_manifests")
+    return pages.extract_page_features(manifest, _t(spark, tables_dir, "article_pages"))
 
 
 def extract_page_features(spark, tables_dir):
@@ -420,7 +421,10 @@ def upsert_features(spark, tables_dir):
 
 def idempotency_audit(spark, tables_dir):
     """Store row counts after loading the same records twice, in insert and in upsert mode."""
-    return ingest.idempotency_audit(_store(spark, tables_dir), _records(spark, tables_dir), new_work_dir(spark, "audit")).counts
+    audit = ingest.idempotency_audit(
+        _store(spark, tables_dir), _records(spark, tables_dir), new_work_dir(spark, "audit")
+    )
+    return audit.counts
 
 
 def export_features_jsonl(spark, tables_dir):
@@ -447,7 +451,9 @@ def read_url_manifest(spark, tables_dir):
 def write_url_manifest(spark, tables_dir):
     """Every stored manifest as one JSON array of {title, url}; one file per manifest is written."""
     docs = manifests.manifest_documents(pages.read_url_manifest(_t(spark, tables_dir, "url_manifests")))
-    exports.write_json_documents(docs, new_work_dir(spark, "manifests"), ["request_id", "written_at"], "manifest_json")
+    exports.write_json_documents(
+        docs, new_work_dir(spark, "manifests"), ["request_id", "written_at"], "manifest_json"
+    )
     return docs
 
 

@@ -34,7 +34,9 @@ def experiment_report(attempts: DataFrame, runs: DataFrame, out_dir: str) -> Exp
         F.struct("experiment", F.transform("arms", lambda a: a["report"]).alias("arms")),
         {"ignoreNullFields": "false"},
     )
-    docs_path = write_json_documents(docs.select("experiment", doc_text.alias("doc")), f"{out_dir}/experiments", ["experiment"], "doc")
+    docs_path = write_json_documents(
+        docs.select("experiment", doc_text.alias("doc")), f"{out_dir}/experiments", ["experiment"], "doc"
+    )
     summary = docs.agg(
         F.to_json(
             F.map_from_entries(F.collect_list(F.struct("experiment", F.transform("arms", lambda a: a["report"])))),

@@ -18,6 +18,11 @@ from pageprofile.sources.tables import read_table, stream_table
 from pageprofile.streaming import fetch_stream, store_stream
 
 
+def _changes(stream: DataFrame, work: str) -> None:
+    """Run an update-mode aggregate stream into the changelog folder under ``work``."""
+    _run(stream, fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+
+
 def _run(stream: DataFrame, body, checkpoint: str, mode: str = "update") -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -31,19 +36,19 @@ def _run(stream: DataFrame, body, checkpoint: str, mode: str = "update") -> None
 
 def run_counters(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "fetch_attempts", max_files)
-    _run(fetch_stream.run_counters_stream(stream), fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+    _changes(fetch_stream.run_counters_stream(stream), work)
     return fetch_stream.counters_result(spark, f"{work}/changes")
 
 
 def fetch_windows(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "fetch_attempts", max_files)
-    _run(fetch_stream.fetch_windows_stream(stream), fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+    _changes(fetch_stream.fetch_windows_stream(stream), work)
     return fetch_stream.windows_result(spark, f"{work}/changes")
 
 
 def url_first_seen(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "url_manifests", max_files)
-    _run(fetch_stream.url_first_seen_stream(stream), fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+    _changes(fetch_stream.url_first_seen_stream(stream), work)
     return fetch_stream.first_seen_result(spark, f"{work}/changes")
 
 
@@ -57,7 +62,7 @@ def feature_upsert(
 
 def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "article_pages", max_files)
-    _run(store_stream.page_extraction_stream(stream), fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+    _changes(store_stream.page_extraction_stream(stream), work)
     results = store_stream.page_results(spark.read.parquet(f"{work}/changes"))
     path = f"{work}/results/{uuid.uuid4().hex[:10]}"
     results.write.mode("errorifexists").parquet(path)
