@@ -7,17 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, min_gain: int = 4) -> DataFrame:
     """Spread a heavy per-row pass over the cluster when the input arrives in few splits.
 
-    Large inputs already come in many file splits and pass through unchanged;
-    a small table stored as one row group would otherwise be parsed by a single
-    task.  Streaming inputs are left as they are.
+    Redistributing costs a shuffle of the input, so it is done only when it
+    multiplies the number of busy cores by at least ``min_gain`` - typically a
+    small table stored as a single row group, which would otherwise be parsed
+    by one task.  Large inputs come in many file splits and pass through
+    unchanged, as do streams.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() * min_gain <= parallelism:
         return df.repartition(parallelism)
     return df
 
