@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -117,9 +118,12 @@ def compare_scaling(store: DataFrame, k_range=range(2, 6)) -> DataFrame:
     """Deterministic clustering with standardization off and on; scores in each arm's own space."""
     clean = clean_features(store)
     arms = {"unscaled": km.to_points(clean, None), "scaled": km.to_points(clean, km.fit_scaler(clean))}
+    # the two arms are independent sweeps; run them side by side
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        swept = dict(zip(arms, pool.map(lambda pts: sweep(pts, k_range), arms.values())))
     rows = []
-    for arm, points in arms.items():
-        evals = sweep(points, k_range)
+    for arm in arms:
+        evals = swept[arm]
         best = best_of(evals)
         for e in evals:
             sizes = [e.sizes[c] for c in sorted(e.sizes)]
@@ -142,24 +146,36 @@ def _vectors(points: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=km.VEC, outputCol="features").transform(points)
 
 
-def fitted_sweep(store: DataFrame, k_range=DEFAULT_K_RANGE, seed: int = KMEANS_SEED) -> FittedSweep:
-    """Seeded MLlib k-means for every k, scored with the squared-Euclidean silhouette."""
+def fitted_sweep(
+    store: DataFrame, k_range=DEFAULT_K_RANGE, seed: int = KMEANS_SEED, parallelism: int = 4
+) -> FittedSweep:
+    """Seeded MLlib k-means for every k, scored with the squared-Euclidean silhouette.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once from a thread pool (as MLlib's own model selection does); each
+    reads the same cached vectors with its fixed seed, so every model is the
+    one a lone fit would give.
+    """
     points, scaler = scaled_points(store)
     cached = km.persisted(points)
-    evaluator = ClusteringEvaluator(
-        predictionCol="prediction", featuresCol="features", metricName="silhouette",
-        distanceMeasure="squaredEuclidean",
-    )
     vectors = _vectors(cached)
-    models, rows = {}, []
-    for k in k_range:
+
+    def fit_and_score(k: int):
         model = km.fit_mllib_kmeans(cached, k, seed)
-        models[k] = model
-        pred = model.transform(vectors)
         summary = model.summary
         sizes = {i: int(n) for i, n in enumerate(summary.clusterSizes) if n > 0}
-        sil = evaluator.evaluate(pred) if len(sizes) > 1 else None
-        rows.append((k, sil, float(summary.trainingCost), dict(sorted(sizes.items()))))
+        evaluator = ClusteringEvaluator(
+            predictionCol="prediction", featuresCol="features", metricName="silhouette",
+            distanceMeasure="squaredEuclidean",
+        )
+        sil = evaluator.evaluate(model.transform(vectors)) if len(sizes) > 1 else None
+        return k, model, (k, sil, float(summary.trainingCost), dict(sorted(sizes.items())))
+
+    ks = list(k_range)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+        results = list(pool.map(fit_and_score, ks))
+    models = {k: model for k, model, _ in results}
+    rows = [row for _, _, row in results]
     return FittedSweep(points=cached, scaler=scaler, models=models, rows=rows)
 
 
