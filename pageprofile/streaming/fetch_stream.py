@@ -85,20 +85,18 @@ def counters_result(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def fetch_windows_stream(stream: DataFrame, lateness: str = "30 days", width: str = "10 minutes") -> DataFrame:
+def fetch_windows_stream(stream: DataFrame, dedup_delay: str = "1 day", width: str = "10 minutes") -> DataFrame:
     """Per run and tumbling window of attempt start time: attempts, successes, elapsed sum and count.
 
-    One watermark on the start time, lagging by ``lateness``, serves both the
-    copy removal and the windows: rows logged days late still reach their
-    window, and windows (and remembered attempt ids) older than that are
-    evicted from the state.
+    Copies are removed on the ``logged_at`` watermark (copies share it), and
+    the windows are plain grouping keys with no lateness cut-off, so a row
+    logged days after its attempt started still reaches its window.  The
+    window state is one row per run and ten minutes of start time, small
+    next to the log itself.
     """
-    deduped = (
-        stream.withColumn("_started", wall_clock(F.col("started_at")))
-        .withWatermark("_started", lateness)
-        .dropDuplicatesWithinWatermark(["attempt_id"])
+    windowed = deduped_attempts(stream, dedup_delay).groupBy(
+        "run_id", F.window(wall_clock(F.col("started_at")), width).alias("w")
     )
-    windowed = deduped.groupBy("run_id", F.window("_started", width).alias("w"))
     return windowed.agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == "success").alias("successes"),
