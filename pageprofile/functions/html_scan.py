@@ -65,13 +65,16 @@ _TOKEN = re.compile(
     r"|(?P<start>[A-Za-z][^\t\n\f\r />]*)"
     r")"
 )
+# Attribute names run until white space, "/", "=" or ">"; every quantifier is
+# possessive, so a tag cut off before its ">" fails in linear time instead of
+# trying every way to split a long name.
 _START_REST = re.compile(
-    r"""(?P<attrs>(?:[\t\n\f\r /]*[^\t\n\f\r />][^\t\n\f\r /=>]*"""
-    r"""(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:"[^"]*"|'[^']*'|[^\t\n\f\r >]*))?)*)[\t\n\f\r /]*>"""
+    r"""(?P<attrs>(?:[\t\n\f\r /]*+[^\t\n\f\r />][^\t\n\f\r /=>]*+"""
+    r"""(?:[\t\n\f\r ]*+=[\t\n\f\r ]*+(?:"[^"]*+"|'[^']*+'|[^\t\n\f\r >]*+))?+)*+)[\t\n\f\r /]*+>"""
 )
 _ATTR = re.compile(
-    r"""[\t\n\f\r /]*(?P<name>[^\t\n\f\r />][^\t\n\f\r /=>]*)"""
-    r"""(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?P<value>"[^"]*"|'[^']*'|[^\t\n\f\r >]*))?"""
+    r"""[\t\n\f\r /]*+(?P<name>[^\t\n\f\r />][^\t\n\f\r /=>]*+)"""
+    r"""(?:[\t\n\f\r ]*+=[\t\n\f\r ]*+(?P<value>"[^"]*+"|'[^']*+'|[^\t\n\f\r >]*+))?+"""
 )
 _END_REST = re.compile(r"[^>]*>")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\f\r />])", re.IGNORECASE) for tag in RAW_TEXT}

@@ -42,8 +42,12 @@ RECORD_COLUMNS = [
 ]
 
 
+# ASCII white space trimmed from both ends of lines and texts.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def without_bom(line: Column) -> Column:

@@ -122,3 +122,14 @@ def test_listing_member_links_and_next_page():
 def test_capitalised_next_page_is_not_followed():
     html = page('<a href="/wiki/N">Next page</a><div id="mw-pages"></div>')
     assert scan_listing(html, "https://e.test/wiki/C")["next_url"] is None
+
+
+def test_tag_cut_off_inside_a_long_attribute_is_linear():
+    import time
+
+    # made-up truncated pages: the input ends inside a tag with a very long attribute run
+    for tail in ("data-" + "b" * 200_000, "b " * 100_000, 'b="c"' * 50_000, "/" * 200_000):
+        started = time.perf_counter()
+        f = scan_article(content("<p>lead</p>") + "<div " + tail)
+        assert time.perf_counter() - started < 2.0
+        assert f["first_paragraph"] == "lead"
