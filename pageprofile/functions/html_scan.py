@@ -161,6 +161,7 @@ class TreeScanner:
     def __init__(self) -> None:
         self.stack: list[Node] = []
         self.foreign = 0
+        self.open_tags: dict[str, int] = {}  # open elements per tag name
 
     # -- events for subclasses ------------------------------------------------
     def opened(self, node: Node) -> None:
@@ -175,10 +176,12 @@ class TreeScanner:
     # -- stack helpers -------------------------------------------------------
     def _push(self, node: Node) -> None:
         self.stack.append(node)
+        self.open_tags[node.tag] = self.open_tags.get(node.tag, 0) + 1
         self.opened(node)
 
     def _pop(self) -> None:
         node = self.stack.pop()
+        self.open_tags[node.tag] -= 1
         if node.tag in ("svg", "math"):
             self.foreign -= 1
         self.closed(node)
@@ -191,6 +194,8 @@ class TreeScanner:
                 return
 
     def _in_scope(self, tags, boundary) -> bool:
+        if not any(self.open_tags.get(t) for t in tags):
+            return False  # nothing to find: no walk down a deep stack
         for node in reversed(self.stack):
             if node.tag in tags:
                 return True
@@ -246,6 +251,8 @@ class TreeScanner:
             self._pop()
 
     def _close_list_item(self, tags) -> None:
+        if not any(self.open_tags.get(t) for t in tags):
+            return
         for node in reversed(self.stack):
             if node.tag in tags:
                 self._pop_until((node.tag,))
@@ -254,6 +261,8 @@ class TreeScanner:
                 return
 
     def _close_nearest(self, tags, stops) -> None:
+        if not any(self.open_tags.get(t) for t in tags):
+            return
         for node in reversed(self.stack):
             if node.tag in tags:
                 self._pop_until((node.tag,))
@@ -262,10 +271,13 @@ class TreeScanner:
                 return
 
     def _drop_open_anchor(self) -> None:
+        if not self.open_tags.get("a"):
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             node = self.stack[i]
             if node.tag == "a":
                 del self.stack[i]
+                self.open_tags["a"] -= 1
                 self.closed(node)
                 return
             if node.tag in SCOPE_BOUNDARY:
