@@ -104,7 +104,13 @@ def bool_value(v: Column, name: str) -> Column:
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Lines with their VARIANT parse in ``v`` (null when the line is not JSON)."""
+    """Lines with their VARIANT parse in ``v`` (null when the line is not JSON).
+
+    Lines that already carry ``v`` are returned as they are, so a caller can
+    parse once, persist, and hand the result to several steps.
+    """
+    if "v" in lines.columns:
+        return lines
     body = _trim_ws(without_bom(F.col("line")))
     return spread(lines).select("*", computed_once(F.try_parse_json(body)).alias("v"))
 
