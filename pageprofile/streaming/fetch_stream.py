@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +46,62 @@ def deduped_attempts(stream: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def changelog_writer(path: str):
+COMPACT_EVERY = 50  # micro-batches between compactions of a changelog
+
+
+def changelog_writer(path: str, keys: list[str], compact_every: int | None = None):
     """A foreachBatch sink that writes each micro-batch's rows under ``batch=<id>``.
 
     Each attempt writes a new ``attempt=`` folder; a replayed batch writes the
-    same rows again, which the latest-per-key read treats as one.
+    same rows again, which the latest-per-key read treats as one.  Every
+    ``compact_every`` batches the latest row per key so far is written to a
+    compaction folder, so reading the current table never scans the whole
+    history.
     """
 
+    every = compact_every or COMPACT_EVERY
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:10]}")
+        if batch_id > 0 and batch_id % every == 0:
+            spark = batch.sparkSession
+            latest = latest_per_key(spark, path, keys, upto=batch_id)
+            latest.write.mode("errorifexists").parquet(
+                f"{path}_compacted/upto={batch_id}/attempt={uuid.uuid4().hex[:10]}"
+            )
 
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest changelog row of every key (rows of later batches replace earlier ones)."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
+def _newest_compaction(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    try:
+        done = spark.read.parquet(f"{path}_compacted").select("upto").distinct()
+    except AnalysisException:
+        return None
+    if upto is not None:
+        done = done.filter(F.col("upto") < upto)
+    return done.agg(F.max("upto")).first()[0]
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest changelog row of every key (rows of later batches replace earlier ones).
+
+    Reads the newest compaction (if any) and only the batches after it, up to
+    and including ``upto`` when given.
+    """
+    log = spark.read.parquet(path).drop("attempt")
+    base = _newest_compaction(spark, path, upto)
+    if upto is not None:
+        log = log.filter(F.col("batch") <= upto)
+    if base is not None:
+        compacted = (
+            spark.read.parquet(f"{path}_compacted")
+            .filter(F.col("upto") == base)
+            .drop("attempt")
+            .withColumnRenamed("upto", "batch")
+        )
+        log = log.filter(F.col("batch") > base).unionByName(compacted.select(*log.columns))
+    cols = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 

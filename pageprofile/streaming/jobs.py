@@ -18,9 +18,9 @@ from pageprofile.sources.tables import read_table, stream_table
 from pageprofile.streaming import fetch_stream, store_stream
 
 
-def _changes(stream: DataFrame, work: str) -> None:
+def _changes(stream: DataFrame, work: str, keys: list[str]) -> None:
     """Run an update-mode aggregate stream into the changelog folder under ``work``."""
-    _run(stream, fetch_stream.changelog_writer(f"{work}/changes"), f"{work}/checkpoint")
+    _run(stream, fetch_stream.changelog_writer(f"{work}/changes", keys), f"{work}/checkpoint")
 
 
 def _run(stream: DataFrame, body, checkpoint: str, mode: str = "update") -> None:
@@ -36,19 +36,19 @@ def _run(stream: DataFrame, body, checkpoint: str, mode: str = "update") -> None
 
 def run_counters(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "fetch_attempts", max_files)
-    _changes(fetch_stream.run_counters_stream(stream), work)
+    _changes(fetch_stream.run_counters_stream(stream), work, ["run_id"])
     return fetch_stream.counters_result(spark, f"{work}/changes")
 
 
 def fetch_windows(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "fetch_attempts", max_files)
-    _changes(fetch_stream.fetch_windows_stream(stream), work)
+    _changes(fetch_stream.fetch_windows_stream(stream), work, ["run_id", "window_start"])
     return fetch_stream.windows_result(spark, f"{work}/changes")
 
 
 def url_first_seen(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "url_manifests", max_files)
-    _changes(fetch_stream.url_first_seen_stream(stream), work)
+    _changes(fetch_stream.url_first_seen_stream(stream), work, ["url"])
     return fetch_stream.first_seen_result(spark, f"{work}/changes")
 
 
@@ -62,8 +62,8 @@ def feature_upsert(
 
 def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     stream = stream_table(spark, source_dir, "article_pages", max_files)
-    _changes(store_stream.page_extraction_stream(stream), work)
-    results = store_stream.page_results(spark.read.parquet(f"{work}/changes"))
+    _changes(store_stream.page_extraction_stream(stream), work, ["url"])
+    results = store_stream.page_results(fetch_stream.latest_per_key(spark, f"{work}/changes", ["url"]))
     path = f"{work}/results/{uuid.uuid4().hex[:10]}"
     results.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

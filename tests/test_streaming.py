@@ -83,3 +83,17 @@ def test_page_extraction_keeps_latest_fetch(spark, sf001, scratch):
     got = sj.page_extraction(spark, src, f"{scratch}/work", max_files=1)
     want = pages.current_page_features(arts).select(*[c for c in got.columns])
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_compacted_changelog_gives_the_same_counters(spark, sf001, scratch, monkeypatch):
+    from pageprofile.streaming import fetch_stream
+
+    monkeypatch.setattr(fetch_stream, "COMPACT_EVERY", 2)
+    log = read_table(spark, sf001, "fetch_attempts")
+    src = f"{scratch}/src"
+    split_into_files(log, src, "fetch_attempts", "logged_at", 5)
+    got = sj.run_counters(spark, src, f"{scratch}/work", max_files=1)
+    compactions = spark.read.parquet(f"{scratch}/work/changes_compacted").select("upto").distinct().count()
+    assert compactions == 2
+    runs = read_table(spark, sf001, "crawl_runs")
+    assert spark_rows(got) == spark_rows(fetch_log.extraction_stats(log, runs).filter("total > 0"))
