@@ -72,27 +72,27 @@ def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files:
 # -- jobs over a table folder ---------------------------------------------------------
 
 
-def stream_run_counters(spark, tables_dir):
+def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run fetch counters and rates kept current from the fetch log read as a stream."""
     return run_counters(spark, tables_dir, new_work_dir(spark, "stream-counters"))
 
 
-def stream_fetch_windows(spark, tables_dir):
+def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch activity per run in 10-minute windows of start time, from the streamed fetch log."""
     return fetch_windows(spark, tables_dir, new_work_dir(spark, "stream-windows"))
 
 
-def stream_url_first_seen(spark, tables_dir):
+def stream_url_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First write of every URL, from the raw URL store read as a stream."""
     return url_first_seen(spark, tables_dir, new_work_dir(spark, "stream-first-seen"))
 
 
-def stream_feature_upsert(spark, tables_dir):
+def stream_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed store after merging the streamed feature lines."""
     base = read_table(spark, tables_dir, "feature_store")
     return feature_upsert(spark, tables_dir, base, new_work_dir(spark, "stream-upsert"))
 
 
-def stream_page_extraction(spark, tables_dir):
+def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL, status and features of the latest fetch, from stored pages read as a stream."""
     return page_extraction(spark, tables_dir, new_work_dir(spark, "stream-pages"))
