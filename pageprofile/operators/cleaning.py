@@ -14,8 +14,14 @@ from pageprofile.schemas import FEATURE_COLUMNS, MIN_PAGE_LENGTH
 
 
 def clean_features(store: DataFrame, min_length: int = MIN_PAGE_LENGTH) -> DataFrame:
-    """url_hash, url, title and the six features as doubles, nulls as 0.0, short pages dropped."""
-    return store.filter(F.coalesce(F.col("page_length_chars"), F.lit(0)) > min_length).select(
+    """url_hash, url, title and the six features as doubles, nulls as 0.0, short pages dropped.
+
+    A null length counts as 0, which never exceeds a non-negative threshold,
+    so the filter is written on the bare column and reaches the Parquet scan.
+    """
+    length = F.col("page_length_chars")
+    keep = length > min_length if min_length >= 0 else F.coalesce(length, F.lit(0)) > min_length
+    return store.filter(keep).select(
         "url_hash",
         "url",
         "title",
