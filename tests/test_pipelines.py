@@ -68,3 +68,23 @@ def test_ingest_run_keeps_untouched_keys_and_reruns_cleanly(spark, sf001, scratc
     again = ingest.ingest_crawl(101, t["crawl_runs"], t["harvest_requests"], t["listing_pages"],
                                 t["article_pages"], first.snapshot, t["url_manifests"], f"{scratch}/b")
     assert {r["url_hash"]: r.asDict() for r in again.snapshot.collect()} == snapshot
+
+
+def test_page_feature_jobs_match_plain_scan_of_current_pages(spark, odd):
+    con = duckdb.connect()
+    pages_now = con.execute(
+        f"SELECT url, html FROM read_parquet('{odd}/article_pages.parquet') "
+        "QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1"
+    ).fetchall()
+    want = {u: scan_article(h) for u, h in pages_now}
+    for job, cols in (
+        (jobs.first_paragraph, ["first_paragraph", "empty_field"]),
+        (jobs.page_length_chars, ["page_length_chars"]),
+        (jobs.num_sections, ["num_sections"]),
+        (jobs.num_references, ["num_references"]),
+        (jobs.infobox_features, ["has_infobox", "num_infobox_rows"]),
+        (jobs.num_categories, ["num_categories"]),
+        (jobs.num_images, ["num_images"]),
+    ):
+        got = {r["url"]: [r[c] for c in cols] for r in job(spark, odd).collect()}
+        assert got == {u: [f[c] for c in cols] for u, f in want.items()}
