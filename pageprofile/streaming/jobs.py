@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageprofile.schemas import STORE_SCHEMA
 from pageprofile.session import new_work_dir
 from pageprofile.sources.tables import read_table, stream_table
 from pageprofile.streaming import fetch_stream, store_stream
@@ -55,9 +56,14 @@ def url_first_seen(spark: SparkSession, source_dir: str, work: str, max_files: i
 def feature_upsert(
     spark: SparkSession, source_dir: str, base_store: DataFrame, work: str, max_files: int | None = None
 ) -> DataFrame:
-    stream = stream_table(spark, source_dir, "feature_lines", max_files)
-    _run(stream, store_stream.feature_upsert_batch(base_store, f"{work}/state"), f"{work}/checkpoint", "append")
-    return store_stream.latest_snapshot(spark, f"{work}/state", base_store)
+    lines = stream_table(spark, source_dir, "feature_lines", max_files)
+    _run(lines, store_stream.quarantine_writer(f"{work}/quarantine"), f"{work}/checkpoint-quarantine", "append")
+    merged = store_stream.merge_state_stream(stream_table(spark, source_dir, "feature_lines", max_files))
+    _run(merged, store_stream.store_changes_writer(base_store, f"{work}/store_changes"), f"{work}/checkpoint")
+    snapshot = store_stream.current_store(spark, f"{work}/store_changes", base_store)
+    path = f"{work}/snapshots/{uuid.uuid4().hex[:10]}"
+    snapshot.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
 def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:

@@ -1,62 +1,74 @@
 """Streaming loads: feature lines into the keyed store, and page extraction.
 
-``feature_upsert_batch`` is a foreachBatch body.  Because the store merge is
-order-independent (latest supplier per key and field by position), each
-micro-batch merges its lines into the previous merge state and writes the
-new state and a new store snapshot into new folders, committed by a log row.
-A replayed batch merges onto the same previous version again, so a restart
-neither loses nor double-applies lines, and late batches with lower ids
-still end up ordered correctly.
+The store merge is order-independent (latest supplier per key and field by
+position), so it runs as Spark's own streaming aggregation: the state store
+keeps one merge row per key, and each micro-batch emits only the keys it
+changed.  Those keys are finalised against the stored rows and written to a
+changelog that is compacted periodically; the current store is the latest
+row per changed key plus the untouched stored rows.  Invalid lines go to a
+quarantine folder through a second, stateless query.  Restarting from the
+checkpoints neither loses nor double-applies lines, and late batches with
+lower ids still end up ordered correctly.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageprofile.functions.page_udfs import ARTICLE_FEATURE_COLUMNS, scan_article_pages
 from pageprofile.operators import store
 from pageprofile.operators.pages import page_status_expr
-from pageprofile.schemas import STORE_SCHEMA
-
-
-def feature_upsert_batch(base_store: DataFrame, state_dir: str):
-    """foreachBatch body merging a micro-batch of feature lines into the store."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = store.committed(spark, state_dir)
-        tag = store.attempt_tag(batch_id)
-        store.quarantine_invalid(batch).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{tag}")
-        rows = store.record_state_rows(batch)
-        if last is not None and last[0] < batch_id:
-            rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/{last[1]}"))
-        elif last is not None:
-            # a replayed micro-batch: merge onto the version before it
-            earlier = _version_before(spark, state_dir, batch_id)
-            if earlier is not None:
-                rows = rows.unionByName(spark.read.parquet(f"{state_dir}/state/{earlier}"))
-        store.reduce_state(rows).write.mode("errorifexists").parquet(f"{state_dir}/state/{tag}")
-        state = spark.read.parquet(f"{state_dir}/state/{tag}")
-        store.write_snapshot(store.finalize(state, base_store), f"{state_dir}/store/{tag}")
-        spark.createDataFrame([(batch_id, tag)], "version BIGINT, tag STRING").write.mode("append").parquet(
-            f"{state_dir}/log"
-        )
+from pageprofile.streaming import fetch_stream
+
+
+def merge_state_stream(lines: DataFrame) -> DataFrame:
+    """Per url_hash, the merge state of every line seen so far (streaming aggregate, update mode).
+
+    The aggregate is the order-independent reduction of the batch load, so
+    Spark's state store holds one row per key and late or replayed lines
+    change nothing that a later line already decided.
+    """
+    return store.reduce_state(store.record_state_rows(lines))
+
 
-    return process
+def store_changes_writer(base_store: DataFrame, path: str):
+    """foreachBatch body: write the store rows of the keys a micro-batch changed.
 
+    Each micro-batch's changed keys are finalised against the stored rows and
+    written under ``batch=<id>``; with periodic compaction, the latest row per
+    key over the changelog plus untouched stored rows is the current store.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = store.finalize(changed, base_store.join(changed.select("url_hash"), "url_hash", "left_semi"))
+        fetch_stream.changelog_writer(path, ["url_hash"])(rows, batch_id)
+
+    return write
+
+
+def quarantine_writer(path: str):
+    """foreachBatch body: write a micro-batch's invalid lines with their reasons."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.quarantine_invalid(batch).write.mode("errorifexists").parquet(
+            f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:10]}"
+        )
 
-def _version_before(spark: SparkSession, state_dir: str, version: int) -> str | None:
-    log = spark.read.parquet(f"{state_dir}/log").filter(F.col("version") < version)
-    row = log.agg(F.max(F.struct("version", "tag")).alias("last")).first()["last"]
-    return None if row is None else row["tag"]
+    return write
 
 
-def latest_snapshot(spark: SparkSession, state_dir: str, base_store: DataFrame) -> DataFrame:
-    last = store.committed(spark, state_dir)
-    if last is None:
+def current_store(spark: SparkSession, changes: str, base_store: DataFrame) -> DataFrame:
+    """The store now: the latest changelog row of every changed key, stored rows for the rest."""
+    try:
+        latest = fetch_stream.latest_per_key(spark, changes, ["url_hash"])
+    except AnalysisException:
         return store.conform(base_store)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{state_dir}/store/{last[1]}")
+    untouched = store.conform(base_store).join(latest.select("url_hash"), "url_hash", "left_anti")
+    return store.conform(latest).unionByName(untouched)
 
 
 PAGE_RESULT_COLUMNS = [
