@@ -7,16 +7,7 @@ import math
 
 import duckdb
 
-CRAWL_TABLES = (
-    "crawl_runs",
-    "harvest_requests",
-    "listing_pages",
-    "url_manifests",
-    "article_pages",
-    "feature_lines",
-    "feature_store",
-    "fetch_attempts",
-)
+from pageprofile.sources.tables import CRAWL_TABLES
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
