@@ -271,7 +271,7 @@ def stale_store_records(store: DataFrame, pages: DataFrame) -> DataFrame:
     """
     current = latest_page_fetch(pages).select("url", "fetch_id", "fetched_at")
     stamped = store.select(
-        "url_hash", "url", "scraped_at", F.try_to_timestamp(F.col("scraped_at")).cast("timestamp_ntz").alias("_t")
+        "url_hash", "url", "scraped_at", F.col("scraped_at").try_cast("timestamp_ntz").alias("_t")
     )
     return (
         stamped.join(current, "url")
