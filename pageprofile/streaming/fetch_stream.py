@@ -25,17 +25,22 @@ from pageprofile.operators.fetch_log import COUNTER_COLUMNS, with_rates
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+def _epoch() -> Column:
+    """1970-01-01 00:00 as a zone-less timestamp, built from text so no time zone applies."""
+    return F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def wall_clock(ts_ntz: Column) -> Column:
     """A local (zone-less) time as an event-time TIMESTAMP on the same wall clock.
 
     Watermarks need TIMESTAMP; reading the wall clock as UTC keeps window
     boundaries on local hours whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts_ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz))
 
 
 def back_to_local(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
 def deduped_attempts(stream: DataFrame, delay: str) -> DataFrame:
