@@ -97,3 +97,14 @@ def test_compacted_changelog_gives_the_same_counters(spark, sf001, scratch, monk
     assert compactions == 2
     runs = read_table(spark, sf001, "crawl_runs")
     assert spark_rows(got) == spark_rows(fetch_log.extraction_stats(log, runs).filter("total > 0"))
+
+
+def test_url_first_seen_survives_restart(spark, sf001, scratch):
+    urls = read_table(spark, sf001, "url_manifests")
+    src = f"{scratch}/src"
+    ordered = urls.withColumn("_o", -F.unix_micros(F.col("written_at").cast("timestamp")))
+    split_into_files(ordered, src, "url_manifests", "_o", 4, 0, 2)
+    sj.url_first_seen(spark, src, f"{scratch}/work", max_files=1)
+    split_into_files(ordered, src, "url_manifests", "_o", 4, 2, 4)
+    got = sj.url_first_seen(spark, src, f"{scratch}/work", max_files=1)
+    assert spark_rows(got) == spark_rows(pages.url_first_seen(urls))
