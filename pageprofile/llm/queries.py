@@ -6,13 +6,22 @@ and returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.llm import license_scan, quality_rules, sharding
+from pageprofile.llm import license_scan, near_dedup, quality_rules, sharding, token_counts, toxicity
 from pageprofile.sources.tables import read_table
 
 SHARDS = 24
+TOXIC_FROM = 0.3
+TOKEN_LIMIT = 2048
+
+
+def fold(folds: int) -> Column:
+    """A fixed part of the documents, from 0, by the checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +44,28 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices found in every document."""
     return license_scan.scan(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels")
+    model = toxicity.train(docs, labels.filter(fold(4) != 2))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact token count of every document, and how much of it fits into 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    counts = token_counts.prefix_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counts.select(
+        "doc_id", "n_bytes", token_counts.total().alias("n_tokens"), (token_counts.total() > TOKEN_LIMIT).alias("over_limit"),
+        token_counts.chars_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the smallest id of a group is kept."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), n=4)

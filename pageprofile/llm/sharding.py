@@ -15,10 +15,10 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageprofile.llm.columns import stored
+from pageprofile.llm.columns import stored, with_slots
 
 BINS = 1024
 AXIS_BITS, TIE_BITS = 21, 32
@@ -136,15 +136,3 @@ def shard_by_bytes(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = (
         id_col, "size", "text_crc32", shard.cast("int").alias("shard"), F.pmod(F.xxhash64(F.col(id_col), "text_crc32"), F.lit(groups)).alias("_group")
     )
     return with_slots(dealt, "shard", "_group", [id_col, "text_crc32"])
-
-
-def with_slots(rows: DataFrame, part: str, group: str, order: list[str]) -> DataFrame:
-    """Numbers the rows of each part from 0 without gaps, as ``slot``.
-
-    Rows are ranked within small groups, and a group starts where the earlier groups of
-    its part end, so no task ranks a whole part.  ``group`` is dropped.
-    """
-    before = Window.partitionBy(part).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(part, group).agg(F.count("*").alias("_n")).select(part, group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(part, group).orderBy(*order)))
-    return ranked.join(offsets, [part, group]).withColumn("slot", (F.col("_before") + F.col("_rank") - 1).cast("long")).drop(group, "_before", "_rank")
