@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.llm import license_scan, near_dedup, quality_rules, sharding, token_counts, toxicity
+from pageprofile.llm import decontamination, license_scan, line_dedup, near_dedup, ngram_lm, packing, quality_rules, sharding, token_counts, toxicity
 from pageprofile.sources.tables import read_table
 
 SHARDS = 24
@@ -69,3 +69,24 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles; the smallest id of a group is kept."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), n=4)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All occurrences of lines that documents repeat, equal or nearly so, with the first one of each group."""
+    return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches of byte tokens from all documents, with the least padding that 16 length buckets allow."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, one row per document and benchmark item."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them; the rest is held out."""
+    scores = ngram_lm.score(read_table(spark, tables_dir, "documents"), fold(5) != 1)
+    return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
