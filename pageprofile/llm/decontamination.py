@@ -26,6 +26,7 @@ STRIDE = 24  # terms; a window is two strides long
 NEAR = 0.5  # least cosine of a candidate in the latent space
 TELLING = 8  # the rarest terms of an item, or half of them if that is more, are looked for
 WHOLE, PART = 0.8, 0.5  # share of an item's words, in order, that is a leak alone, or with the answer
+SHORT = 5  # words that an answer has at least, as one or two prove nothing
 ITEMS_AT_ONCE = 1024
 BREAKS = bytes(c for c in range(128) if not chr(c).isalnum())
 
@@ -77,8 +78,12 @@ def read_items(rows: list) -> list[Item]:
     """Items with at least one term; the answer is the last line, or else the last sentence."""
     last = [re.split(r"\n|(?<=[.?!])\s", (r["text"] or "").strip())[-1] for r in rows]
     whole, answer = terms_of(pa.array([r["text"] for r in rows], pa.string())), terms_of(pa.array(last, pa.string()))
-    cut = lambda w, i: w.key[w.first[i] : w.first[i + 1]].tolist()
-    return [Item(r["id"], cut(whole, i), cut(answer, i)) for i, r in enumerate(rows) if whole.first[i + 1] > whole.first[i]]
+    items = []
+    for i, r in enumerate(rows):
+        terms = whole.key[whole.first[i] : whole.first[i + 1]].tolist()
+        if terms:
+            items.append(Item(r["id"], terms, terms[-max(SHORT, int(answer.first[i + 1] - answer.first[i])) :]))
+    return items
 
 
 def term_counts(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -118,10 +123,10 @@ def latent_space(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, ran
             used = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["term", "x"])
 
-        summed = passages.select("text").mapInArrow(product, "term long, x array<double>").groupBy("term").agg(F.array(*[F.sum(F.get("x", F.lit(i))) for i in range(directions.shape[1])]).alias("x"))
+        summed = passages.select("text").mapInArrow(product, "term long, x array<double>").select("term", F.posexplode("x").alias("i", "x")).groupBy("term", "i").agg(F.sum("x").alias("x"))
         result = np.zeros_like(directions)
         for r in summed.collect():
-            result[r["term"]] = r["x"]
+            result[r["term"], r["i"]] = r["x"]
         return np.linalg.qr(result)[0]
 
     start = np.random.default_rng(7).standard_normal((len(terms), min(rank, len(terms))))
@@ -150,6 +155,8 @@ def is_leak(item: Item, passage: list[int]) -> float:
 def search(texts: DataFrame, items: list[Item], index: Index) -> DataFrame:
     """Pairs of a text (id, text) and an item of which it holds a passage, with the share of the item that is there."""
 
+    fewest = min(3, *(len(set(item.terms)) for item in items))  # telling terms of a window that can hold half an item
+
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Lookup(index.terms)
         for batch in batches:
@@ -162,19 +169,22 @@ def search(texts: DataFrame, items: list[Item], index: Index) -> DataFrame:
                 # number the strides of all texts, with a free number between two texts
                 stride = (found.first[text] // STRIDE + 2 * text) + (place - found.first[text]) // STRIDE
                 number, first = np.unique(stride, return_index=True)
-                vector = np.add.reduceat(index.places[term], first)
+                single, hits = np.add.reduceat(index.places[term], first), np.diff(np.append(first, len(place)))
                 follows = np.flatnonzero(np.diff(number) == 1)
-                vector[follows] += np.add.reduceat(index.places[term], first)[follows + 1]
-                text, start = text[first], place[first] - (place[first] - found.first[text[first]]) % STRIDE
+                vector, held = single.copy(), hits.copy()
+                vector[follows] += single[follows + 1]
+                held[follows] += hits[follows + 1]
+                full = held >= fewest
+                text, start, vector = text[first][full], (place[first] - (place[first] - found.first[text[first]]) % STRIDE)[full], vector[full]
                 near = unit(vector) @ index.items.T >= NEAR
                 for w, i in np.argwhere(near).tolist():
                     item, t = items[i], text[w]
                     a, b = max(found.first[t], start[w] - len(item.terms)), min(found.first[t + 1], start[w] + 2 * STRIDE + len(item.terms))
                     if best.get((t, i), 0) < 1:
                         best[t, i] = max(best.get((t, i), 0), is_leak(item, found.key[a:b].tolist()))
-                hits = [(int(ids[t]), items[i].id, share) for (t, i), share in best.items() if share]
-                if hits:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*hits, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["id", "item_id", "share"])
+                leaked = [(int(ids[t]), items[i].id, share) for (t, i), share in best.items() if share]
+                if leaked:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*leaked, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["id", "item_id", "share"])
 
     return texts.mapInArrow(look, "id long, item_id long, share double")
 
