@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from html.entities import html5
 from urllib.parse import urljoin
 
 VOID = frozenset(
@@ -57,6 +58,8 @@ ASCII_WS = " \t\n\r\f"
 # dropped, as an HTML5 tokenizer drops a tag or comment at end of file.
 
 RAW_TEXT = frozenset(("script", "style"))
+SHOWN_TEXT = frozenset(("textarea", "title"))  # hold text with references, but no elements
+HIDDEN_TEXT = frozenset(("iframe", "noembed", "noframes"))  # hold text that is not shown
 _TOKEN = re.compile(
     r"<(?:"
     r"(?P<comment>!--)"
@@ -77,7 +80,20 @@ _ATTR = re.compile(
     r"""(?:[\t\n\f\r ]*+=[\t\n\f\r ]*+(?P<value>"[^"]*+"|'[^']*+'|[^\t\n\f\r >]*+))?+"""
 )
 _END_REST = re.compile(r"[^>]*>")
-_RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\f\r />])", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\f\r />])", re.IGNORECASE) for tag in RAW_TEXT | SHOWN_TEXT | HIDDEN_TEXT}
+
+
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z][A-Za-z0-9]*);?)")
+
+
+def _attr_reference(m: re.Match) -> str:
+    """A character reference in an attribute; a name without ";" before "=", a letter or a digit is plain text."""
+    name = m.group(1)
+    if name is None:
+        return html.unescape(m.group())
+    if not m.group().endswith(";") and m.string[m.end() : m.end() + 1] == "=":
+        return m.group()
+    return html5.get(m.group()[1:], m.group())
 
 
 def _attrs(text: str) -> list[tuple[str, str | None]]:
@@ -87,7 +103,7 @@ def _attrs(text: str) -> list[tuple[str, str | None]]:
         if value is not None:
             if value[:1] in ("'", '"'):
                 value = value[1:-1]
-            value = html.unescape(value)
+            value = _REFERENCE.sub(_attr_reference, value)
         out.append((m.group("name").lower(), value))
     return out
 
@@ -105,6 +121,9 @@ def tokenize(markup: str):
         if start > pos:
             yield ("text", unescape(markup[pos:start]))
         if kind == "comment":
+            if markup.startswith((">", "->"), after):  # a complete, empty comment
+                pos = markup.index(">", after) + 1
+                continue
             close = markup.find("-->", after)
             if close < 0:
                 return
@@ -128,11 +147,11 @@ def tokenize(markup: str):
             attr_text = rest.group("attrs")
             yield ("start", tag, _attrs(attr_text) if attr_text else [], markup[rest.end() - 2] == "/")
             pos = rest.end()
-            if tag in RAW_TEXT:
+            if tag in _RAW_END:
                 close = _RAW_END[tag].search(markup, pos)
                 end = close.start() if close else n
-                if end > pos:
-                    yield ("raw", markup[pos:end])
+                if end > pos and tag not in HIDDEN_TEXT:
+                    yield ("text", unescape(markup[pos:end])) if tag in SHOWN_TEXT else ("raw", markup[pos:end])
                 pos = end
 
 
@@ -214,6 +233,9 @@ class TreeScanner:
 
     def handle_starttag(self, tag, attrs):
         if tag in IGNORED_WRAPPERS:
+            # html and body enclose the whole page whatever end tags follow; only their attributes matter
+            if tag != "head" and attrs and all(node.tag in IGNORED_WRAPPERS for node in self.stack):
+                self._push(Node(tag, attrs))
             return
         if tag == "image":
             tag = "img"
@@ -486,13 +508,16 @@ NEXT_PAGE_TEXT = "next page"
 
 
 def resolve_href(base: str, href: str | None) -> str | None:
-    """Resolve an entity-decoded href against the page URL; a missing href gives None."""
+    """Resolve an entity-decoded href against the page URL; a missing or malformed href gives None."""
     if href is None:
         return None
     ref = href.strip(ASCII_WS + "\x00").replace("\t", "").replace("\n", "").replace("\r", "")
     if not ref:
         return base.split("#", 1)[0]
-    return urljoin(base, ref)
+    try:
+        return urljoin(base, ref)
+    except ValueError:  # such as an unclosed bracket in the host
+        return None
 
 
 class ListingScanner(TreeScanner):

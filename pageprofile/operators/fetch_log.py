@@ -278,7 +278,9 @@ def url_fetch_topk(attempts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def delay_seconds(start: str, end: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1_000_000.0)
+    """Seconds between two zone-less times, whatever the session's time zone."""
+    micros = lambda c: F.unix_micros(F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp"))
+    return (micros(end) - micros(start)) / F.lit(1_000_000.0)
 
 
 def late_log_rows(attempts: DataFrame, late_after_s: float = 3600.0) -> DataFrame:

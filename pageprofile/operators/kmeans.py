@@ -171,28 +171,9 @@ def cluster_stats(assigned: DataFrame) -> ClusterStats:
 
 
 def initial_centres(points: DataFrame, k: int) -> list:
-    """The first k distinct vectors in ascending url_hash order.
-
-    Reads growing prefixes in url_hash order (a top-n sort, no full shuffle);
-    if duplicates are so common that many rows are needed, switches to one
-    grouped pass over the distinct vectors.
-    """
-    ordered = points.select("url_hash", *VEC)
-    m = 4 * k
-    while m <= 64 * k:
-        rows = ordered.orderBy("url_hash").limit(m).collect()
-        chosen: list = []
-        for r in rows:
-            vec = tuple(float(r[v]) for v in VEC)
-            if vec not in chosen:
-                chosen.append(vec)
-                if len(chosen) == k:
-                    return chosen
-        if len(rows) < m:
-            return chosen
-        m *= 4
+    """The first k distinct vectors in ascending url_hash order, from one grouped pass."""
     firsts = (
-        ordered.groupBy(*VEC)
+        points.groupBy(*VEC)
         .agg(F.min("url_hash").alias("first_hash"))
         .orderBy("first_hash")
         .limit(k)

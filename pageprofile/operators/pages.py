@@ -37,9 +37,8 @@ def latest_page_fetch(pages: DataFrame) -> DataFrame:
 
 def iso_local_time(ts: Column) -> Column:
     """ISO-8601 text without zone: six fraction digits, or none when the fraction is zero."""
-    return F.when(
-        F.date_format(ts, "SSSSSS") == "000000", F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))  # the cast applies no time zone
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def scraped_at(pages: DataFrame) -> DataFrame:

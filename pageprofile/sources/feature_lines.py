@@ -103,6 +103,17 @@ def bool_value(v: Column, name: str) -> Column:
     return F.when(json_type(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
+def parse_line(line: Column) -> Column:
+    """The line's one JSON value as VARIANT; null if it is no JSON, or if more text follows the value.
+
+    Parsed as the first element of an array with a fixed end, as the parser ignores what
+    comes after a complete value.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), _trim_ws(without_bom(line)), F.lit(',"end"]')))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.transform(F.array(framed), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
 def parsed(lines: DataFrame) -> DataFrame:
     """Lines with their VARIANT parse in ``v`` (null when the line is not JSON).
 
@@ -111,8 +122,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     """
     if "v" in lines.columns:
         return lines
-    body = _trim_ws(without_bom(F.col("line")))
-    return spread(lines).select("*", computed_once(F.try_parse_json(body)).alias("v"))
+    return spread(lines).select("*", computed_once(parse_line(F.col("line"))).alias("v"))
 
 
 def is_valid_record(v: Column) -> Column:
@@ -183,8 +193,7 @@ def _count_ok(value: Column) -> Column:
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check of each feature line, null when every check passes."""
-    body = _trim_ws(without_bom(F.col("line")))
-    p = spread(lines).select("*", computed_once(F.try_parse_json(body)).alias("v"))
+    p = spread(lines).select("*", computed_once(parse_line(F.col("line"))).alias("v"))
     v = F.col("v")
     staged = p.select(
         "*",

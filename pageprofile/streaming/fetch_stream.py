@@ -1,9 +1,8 @@
 """Streaming metrics over the fetch log and the raw URL store.
 
-Copies of an attempt share every column, ``logged_at`` included, and the log
-arrives in ``logged_at`` order, so duplicates are dropped with
-``dropDuplicatesWithinWatermark`` on a ``logged_at`` watermark: the dedup
-state only spans the watermark delay, not the whole history.
+Copies of an attempt are dropped by ``attempt_id``, whenever they arrive: the log
+may come in any order, and no row is ever too late.  The state holds one id per
+attempt, so a large log needs a state store on disk (RocksDB).
 
 Aggregates run in update mode; each micro-batch's changed rows are written
 to a changelog folder keyed by batch id (a replayed batch writes the same
@@ -36,19 +35,16 @@ def wall_clock(ts_ntz: Column) -> Column:
     Watermarks need TIMESTAMP; reading the wall clock as UTC keeps window
     boundaries on local hours whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz))
+    return F.concat(ts_ntz.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def back_to_local(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
-def deduped_attempts(stream: DataFrame, delay: str) -> DataFrame:
-    return (
-        stream.withColumn("_logged", wall_clock(F.col("logged_at")))
-        .withWatermark("_logged", delay)
-        .dropDuplicatesWithinWatermark(["attempt_id"])
-    )
+def deduped_attempts(stream: DataFrame) -> DataFrame:
+    """One row per attempt."""
+    return stream.dropDuplicates(["attempt_id"])
 
 
 COMPACT_EVERY = 50  # micro-batches between compactions of a changelog
@@ -111,10 +107,10 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], upto: int |
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def run_counters_stream(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def run_counters_stream(stream: DataFrame) -> DataFrame:
     """Per-run counters over a fetch-log stream (update mode)."""
     status = F.col("status")
-    return deduped_attempts(stream, dedup_delay).groupBy("run_id").agg(
+    return deduped_attempts(stream).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(status == "success").alias("success"),
         F.count_if(status.isin("timeout", "error")).alias("failures"),
@@ -130,16 +126,15 @@ def counters_result(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def fetch_windows_stream(stream: DataFrame, dedup_delay: str = "1 day", width: str = "10 minutes") -> DataFrame:
+def fetch_windows_stream(stream: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Per run and tumbling window of attempt start time: attempts, successes, elapsed sum and count.
 
-    Copies are removed on the ``logged_at`` watermark (copies share it), and
-    the windows are plain grouping keys with no lateness cut-off, so a row
+    Copies are removed by ``attempt_id``, and the windows are plain grouping keys with no lateness cut-off, so a row
     logged days after its attempt started still reaches its window.  The
     window state is one row per run and ten minutes of start time, small
     next to the log itself.
     """
-    windowed = deduped_attempts(stream, dedup_delay).groupBy(
+    windowed = deduped_attempts(stream).groupBy(
         "run_id", F.window(wall_clock(F.col("started_at")), width).alias("w")
     )
     return windowed.agg(
