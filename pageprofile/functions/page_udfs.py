@@ -2,8 +2,7 @@
 
 Both passes run through ``mapInPandas``: each task receives Arrow batches of
 (key, url, html), scans every page once in the Python worker and returns
-small typed rows, so the HTML never leaves the task that read it and only
-the compact feature rows are shuffled afterwards.
+small typed rows, so only those are shuffled afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from pageprofile.functions import html_scan
-from pageprofile.functions.partitioning import spread
 from pageprofile.functions.html_scan import scan_article, scan_listing
 
 # Ship the scanners inside the task closures, so executors need no install
@@ -46,7 +44,7 @@ def scan_article_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
             feats = pd.DataFrame(rows, columns=ARTICLE_FEATURE_COLUMNS, index=batch.index)
             yield pd.concat([batch[keep], feats], axis=1)
 
-    return spread(pages.select(*keep, "html")).mapInPandas(scan, out_ddl)
+    return pages.select(*keep, "html").mapInPandas(scan, out_ddl)
 
 
 def scan_listing_pages(pages: DataFrame, keep: list[str], url_col: str = "url") -> DataFrame:
@@ -64,4 +62,4 @@ def scan_listing_pages(pages: DataFrame, keep: list[str], url_col: str = "url")
             out["next_url"] = [f["next_url"] for f in found]
             yield out
 
-    return spread(pages.select(*cols)).mapInPandas(scan, out_ddl)
+    return pages.select(*cols).mapInPandas(scan, out_ddl)

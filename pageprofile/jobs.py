@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.operators import cleaning, fetch_log, links, pages, profiles, store
+from pageprofile.operators import audits, cleaning, fetch_log, links, pages, profiles, store
 from pageprofile.operators import kmeans as km
 from pageprofile.plans import clustering as cl
 from pageprofile.plans import experiments, ingest
@@ -101,11 +101,10 @@ def read_features_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines failing validation with the first failed check; quarantine and valid lines are written."""
     lines = _t(spark, tables_dir, "feature_lines")
-    quarantined, passing = fl.validate_feature_records(lines)
     out = new_work_dir(spark, "validated-lines")
-    quarantined.join(lines, ["batch_id", "line_no"]).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    passing.write.mode("errorifexists").parquet(f"{out}/valid")
-    return spark.read.parquet(f"{out}/quarantine").select("batch_id", "line_no", "reason")
+    checked = fl.with_rejection_reason(lines).withColumn("quarantined", F.col("reason").isNotNull())
+    checked.write.partitionBy("quarantined").mode("errorifexists").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).filter("quarantined").select("batch_id", "line_no", "reason")
 
 
 def cast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,17 +124,20 @@ def filter_short_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.filter_short_pages(cleaning.fill_null_features(casts))
 
 
-def _load_all_batches(spark, tables_dir) -> store.LoadResult:
+def _load_all_batches(spark, tables_dir, work: str | None = None) -> store.LoadResult:
     return store.load_feature_batches(
         _t(spark, tables_dir, "feature_lines"),
         _t(spark, tables_dir, "feature_store"),
-        new_work_dir(spark, "feature-load"),
+        work or new_work_dir(spark, "feature-load"),
     )
 
 
-def incremental_feature_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed store after applying every exported batch in (batch_id, line_no) order."""
-    return _load_all_batches(spark, tables_dir).snapshot
+def incremental_feature_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The keyed store after applying every exported batch in (batch_id, line_no) order.
+
+    With the ``work`` folder of an earlier start, batches that it applied are skipped.
+    """
+    return _load_all_batches(spark, tables_dir, work).snapshot
 
 
 def merge_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +337,8 @@ def url_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """success, timeout or error for every manifest URL against its current page."""
-    return pages.page_status(_t(spark, tables_dir, "url_manifests"), _features(spark, tables_dir))
+    manifest = _t(spark, tables_dir, "url_manifests")
+    return pages.page_status(manifest, pages.current_page_features(_t(spark, tables_dir, "article_pages"), manifest))
 
 
 def stale_store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +353,8 @@ def attach_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per manifest: entries, entries with a page, and would-be success, timeouts and errors."""
-    return pages.manifest_coverage(_t(spark, tables_dir, "url_manifests"), _features(spark, tables_dir))
+    manifest = _t(spark, tables_dir, "url_manifests")
+    return pages.manifest_coverage(manifest, pages.current_page_features(_t(spark, tables_dir, "article_pages"), manifest))
 
 
 def first_paragraph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,8 +405,8 @@ def extract_page_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     written beside the records, and the records come from the same checkpoint.
     """
     manifest = _t(spark, tables_dir, "url_manifests")
-    features = pages.current_page_features(_t(spark, tables_dir, "article_pages")).checkpoint()
     urls = pages.manifest_urls(manifest)
+    features = pages.current_page_features(_t(spark, tables_dir, "article_pages"), urls).checkpoint()
     out = new_work_dir(spark, "extraction")
     pages.fetch_outcomes(urls.select("url"), features).write.mode("errorifexists").parquet(f"{out}/outcomes")
     return pages.feature_records(urls, features)
@@ -440,6 +444,30 @@ def cluster_new_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.cluster_new_pages(_store(spark, tables_dir), fresh)
 
 
+# -- audits ---------------------------------------------------------------------------
+
+
+def feature_drift_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exported batch, the mean of each feature beside the store's mean."""
+    return audits.feature_drift_by_batch(_t(spark, tables_dir, "feature_lines"), _store(spark, tables_dir))
+
+
+def manifest_retry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each later write of a request's manifest repeated or changed the one before it."""
+    first, later = (_t(spark, tables_dir, name).select(*manifests.RAW_URL_COLUMNS) for name in ("url_manifests", "manifest_reruns"))
+    return audits.manifest_retry_audit(first.unionByName(later))
+
+
+def politeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the pauses between page loads that were shorter than promised."""
+    return audits.politeness_audit(_t(spark, tables_dir, "fetch_attempts"), _t(spark, tables_dir, "crawl_runs"))
+
+
+def recrawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvested URLs that still have no usable page, with the reason and their fetches so far."""
+    return audits.recrawl_queue(_t(spark, tables_dir, "url_manifests"), page_status(spark, tables_dir), _t(spark, tables_dir, "fetch_attempts"))
+
+
 # -- manifests and listing pages ------------------------------------------------------
 
 

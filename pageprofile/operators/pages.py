@@ -5,9 +5,9 @@ fetches).  The current fetch is the latest ``fetched_at``, ties to the larger
 ``fetch_id``, found with a ``max(struct(...))`` aggregate that combines
 map-side, so the hot URL is reduced in every task before the shuffle.
 
-Page features come from one HTML pass over every stored fetch, done where the
-page is read; only the small feature rows are shuffled to pick the current
-fetch.  That avoids moving the HTML itself through a shuffle.
+Page features come from one HTML pass over the current fetches only: they are
+chosen from the narrow columns first, and dealt evenly by ``fetch_id``, as parsing
+a page costs far more than moving it.
 """
 
 from __future__ import annotations
@@ -55,23 +55,17 @@ def page_status_expr(has_page: Column, load_ms: Column, has_content: Column) ->
     )
 
 
-def current_page_features(pages: DataFrame) -> DataFrame:
-    """Per URL, the features of its current fetch (each fetch's HTML is read once)."""
-    scanned = scan_article_pages(pages, ["fetch_id", "url", "fetched_at", "load_ms"])
-    per_url = scanned.groupBy("url").agg(
-        F.max(
-            F.struct("fetched_at", "fetch_id", "load_ms", *ARTICLE_FEATURE_COLUMNS)
-        ).alias("cur"),
-        F.count(F.lit(1)).alias("n_fetches"),
-    )
-    return per_url.select(
-        "url",
-        "cur.fetch_id",
-        "cur.fetched_at",
-        "cur.load_ms",
-        "n_fetches",
-        *[F.col(f"cur.{c}").alias(c) for c in ARTICLE_FEATURE_COLUMNS],
-    ).withColumn(
+def current_page_features(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Per URL, the features of its current fetch; with ``urls`` only for the URLs that it lists.
+
+    ``fetch_id`` is the key of ``pages``.  No other fetch is parsed.
+    """
+    current = latest_page_fetch(pages)
+    if urls is not None:
+        current = current.join(urls.select("url"), "url", "left_semi")
+    needed = pages.select("fetch_id", "html").join(current, "fetch_id").repartition("fetch_id")
+    scanned = scan_article_pages(needed, ["url", "fetch_id", "fetched_at", "load_ms", "n_fetches"])
+    return scanned.withColumn(
         "status", page_status_expr(F.lit(True), F.col("load_ms"), F.col("has_content"))
     )
 
@@ -208,7 +202,8 @@ def fetch_outcomes(urls: DataFrame, features: DataFrame) -> DataFrame:
 
 def extract_page_features(manifests: DataFrame, pages: DataFrame) -> DataFrame:
     """Feature records of every manifest URL whose current stored page loads successfully."""
-    return feature_records(manifest_urls(manifests), current_page_features(pages))
+    urls = manifest_urls(manifests)
+    return feature_records(urls, current_page_features(pages, urls))
 
 
 # -- expected-result SQL (DuckDB dialect, tables registered as views by name) ---------------

@@ -4,7 +4,7 @@ The statements use the DuckDB dialect over the crawl tables registered as
 views under their table names; tests compare each query with its statement.
 """
 
-from pageprofile.operators import cleaning, fetch_log, pages
+from pageprofile.operators import audits, cleaning, fetch_log, pages
 
 ORACLE_SQL: dict[str, str] = {
     "dedupe_fetch_log": fetch_log.DEDUPE_FETCH_LOG_SQL,
@@ -27,5 +27,6 @@ ORACLE_SQL: dict[str, str] = {
     "first_n_urls": pages.FIRST_N_URLS_SQL,
     "url_first_seen": pages.URL_FIRST_SEEN_SQL,
     "attach_pages": pages.ATTACH_PAGES_SQL,
+    "politeness_audit": audits.POLITENESS_AUDIT_SQL,
     "stale_store_records": pages.STALE_STORE_RECORDS_SQL,
 }

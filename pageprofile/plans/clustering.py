@@ -49,7 +49,7 @@ def scaled_points(store: DataFrame) -> tuple[DataFrame, km.Scaler]:
 def canonical_clustering(store: DataFrame, k: int = CANONICAL_K) -> km.KMeansResult:
     """Deterministic k-means of the standardized cleaned features."""
     points, _ = scaled_points(store)
-    return km.deterministic_kmeans(points, k)
+    return km.deterministic_kmeans(points.checkpoint(), k)  # every step reads the points again
 
 
 def assignments(result: km.KMeansResult) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageprofile.functions.partitioning import computed_once, spread
+from pageprofile.functions.expressions import computed_once
 from pageprofile.schemas import COUNT_FIELDS, FEATURE_COLUMNS, TEXT_FIELDS
 
 BOM = "﻿"
@@ -122,7 +122,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     """
     if "v" in lines.columns:
         return lines
-    return spread(lines).select("*", computed_once(parse_line(F.col("line"))).alias("v"))
+    return lines.select("*", computed_once(parse_line(F.col("line"))).alias("v"))
 
 
 def is_valid_record(v: Column) -> Column:
@@ -193,7 +193,7 @@ def _count_ok(value: Column) -> Column:
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check of each feature line, null when every check passes."""
-    p = spread(lines).select("*", computed_once(parse_line(F.col("line"))).alias("v"))
+    p = lines.select("*", computed_once(parse_line(F.col("line"))).alias("v"))
     v = F.col("v")
     staged = p.select(
         "*",

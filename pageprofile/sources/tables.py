@@ -14,6 +14,7 @@ CRAWL_TABLES = (
     "harvest_requests",
     "listing_pages",
     "url_manifests",
+    "manifest_reruns",
     "article_pages",
     "feature_lines",
     "feature_store",

@@ -4,7 +4,8 @@ Each job starts a Structured Streaming query with a checkpoint under the
 shared checkpoint folder, processes everything available
 (``Trigger.AvailableNow``) and returns the resulting keyed table.  Run with
 a processing-time trigger instead and the same query keeps the results
-current as files arrive.
+current as files arrive.  Give a job a lasting ``work`` folder, and its next start
+takes up where the last one stopped.
 """
 
 from __future__ import annotations
@@ -78,27 +79,27 @@ def page_extraction(spark: SparkSession, source_dir: str, work: str, max_files:
 # -- jobs over a table folder ---------------------------------------------------------
 
 
-def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_run_counters(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Per-run fetch counters and rates kept current from the fetch log read as a stream."""
-    return run_counters(spark, tables_dir, new_work_dir(spark, "stream-counters"))
+    return run_counters(spark, tables_dir, work or new_work_dir(spark, "stream-counters"))
 
 
-def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fetch_windows(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Fetch activity per run in 10-minute windows of start time, from the streamed fetch log."""
-    return fetch_windows(spark, tables_dir, new_work_dir(spark, "stream-windows"))
+    return fetch_windows(spark, tables_dir, work or new_work_dir(spark, "stream-windows"))
 
 
-def stream_url_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_url_first_seen(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """First write of every URL, from the raw URL store read as a stream."""
-    return url_first_seen(spark, tables_dir, new_work_dir(spark, "stream-first-seen"))
+    return url_first_seen(spark, tables_dir, work or new_work_dir(spark, "stream-first-seen"))
 
 
-def stream_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feature_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The keyed store after merging the streamed feature lines."""
     base = read_table(spark, tables_dir, "feature_store")
-    return feature_upsert(spark, tables_dir, base, new_work_dir(spark, "stream-upsert"))
+    return feature_upsert(spark, tables_dir, base, work or new_work_dir(spark, "stream-upsert"))
 
 
-def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_page_extraction(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Per URL, status and features of the latest fetch, from stored pages read as a stream."""
-    return page_extraction(spark, tables_dir, new_work_dir(spark, "stream-pages"))
+    return page_extraction(spark, tables_dir, work or new_work_dir(spark, "stream-pages"))
