@@ -25,6 +25,7 @@ SAMPLE = 8_000  # labelled texts that the classifier learns from at most, half o
 LEAST_TEXTS = 3  # training texts that must hold an n-gram
 LEAST_RATIO = 0.7  # n-grams about as likely in either class are left out
 ROUNDS = 300
+BLOCK = 800  # texts that the driver takes in at once while it trains
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,26 +71,29 @@ def fit(texts: list[str | None], toxic: np.ndarray, rate: float) -> Model:
     prior = float(np.log(max(rate, 1e-4) / max(1 - rate, 1e-4)))
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(size, np.float32), prior)
-    count, blocks = np.zeros((2, size), np.int32), range(0, len(texts), 200)
+    count = np.zeros((2, size), np.int32)
     for text, label in zip(texts, toxic, strict=True):
-        present = np.zeros(size, bool)
-        for grams in ngrams([text])[0]:
-            present[grams] = True
-        count[label] += present
+        count[label, np.unique(np.concatenate(ngrams([text])[0]))] += 1
     share = (count + 1) / (np.bincount(toxic, minlength=2)[:, None] + 2)
     ratio = np.log(share[1] / share[0])
     ratio[(np.abs(ratio) < LEAST_RATIO) | (count.sum(0) < LEAST_TEXTS)] = 0
 
-    parts = [held(texts[i : i + 200], ratio != 0) for i in blocks]
-    text = np.concatenate([i + p[0] for i, p in zip(blocks, parts, strict=True)])
-    used, column = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
-    scale = ratio[used]
-    x = scale[column]
+    used, column_of = np.flatnonzero(ratio), np.zeros(size, np.int64)
+    column_of[used] = np.arange(len(used))
+    scale, blocks = ratio[used], []
+    for i in range(0, len(texts), BLOCK):  # sums block by block keep the driver's memory small
+        text, gram = held(texts[i : i + BLOCK], ratio != 0)
+        blocks.append((text, column_of[gram], toxic[i : i + BLOCK]))
     weight, bias, moment, square = np.full(len(used), 0.01), 0.0, np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, ROUNDS + 1):  # Adam on the regularised log loss
-        margin = np.bincount(text, x * weight[column], len(texts)) + bias
-        error = 1 / (1 + np.exp(-np.clip(margin, -40, 40))) - toxic
-        slope = np.append(np.bincount(column, x * error[text], len(used)) / len(texts) + 1e-4 * weight, error.mean())
+        scaled, slope = scale * weight, np.zeros(len(used) + 1)
+        for text, column, label in blocks:
+            margin = np.bincount(text, scaled[column], len(label)) + bias
+            error = 1 / (1 + np.exp(-np.clip(margin, -40, 40))) - label
+            slope[:-1] += np.bincount(column, error[text], len(used))
+            slope[-1] += error.sum()
+        slope /= len(texts)
+        slope[:-1] = scale * slope[:-1] + 1e-4 * weight
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.02 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
