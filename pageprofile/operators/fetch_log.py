@@ -233,10 +233,9 @@ def experiment_report(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def arm_reports(metrics: DataFrame) -> DataFrame:
-    """Per experiment, a JSON object keyed by arm name with each arm's counters and timing.
+    """Per experiment, a JSON object keyed by arm name with the counters and timing of each run of the arm.
 
-    When two runs of one experiment share an arm name the later run (larger
-    run_id) holds the key, as a later assignment to the same key would.
+    Every arm has an array of its runs in ``run_id`` order, also when there is only one.
     """
     arm_value = F.struct(
         "run_id",
@@ -251,7 +250,7 @@ def arm_reports(metrics: DataFrame) -> DataFrame:
         "pages_per_minute",
     )
     per_arm = metrics.groupBy("experiment", "arm").agg(
-        F.max_by(arm_value, F.col("run_id")).alias("value")
+        F.array_sort(F.collect_list(arm_value)).alias("value")
     )
     per_exp = per_arm.groupBy("experiment").agg(
         F.count(F.lit(1)).cast("int").alias("n_arms"),

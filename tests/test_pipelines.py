@@ -43,6 +43,7 @@ def test_idempotency_audit_counts(spark, sf001, scratch):
     assert audit["insert"]["duplicates_created"] == n
     assert audit["insert"]["run_1_count"] == store.count() + n
     assert audit["upsert"]["duplicates_created"] == 0
+    assert all(r["run_1_seconds"] > 0 and r["run_2_seconds"] > 0 for r in audit.values())
 
 
 def test_ingest_run_keeps_untouched_keys_and_reruns_cleanly(spark, sf001, scratch):

@@ -91,12 +91,11 @@ def test_metrics_report_json_keyed_by_arm(spark, sf001):
         doc = json.loads(r["report_json"])
         arms = {x["arm"] for x in runs if x["experiment"] == r["experiment"]}
         assert set(doc) == arms and r["n_arms"] == len(arms)
-        for arm, value in doc.items():
-            # the largest run id holds a shared arm name
-            run_id = max(x["run_id"] for x in runs if x["experiment"] == r["experiment"] and x["arm"] == arm)
-            assert value["run_id"] == run_id
-            assert value["total"] == stats[run_id]["total"]
-            assert "pages_per_minute" in value
+        for arm, values in doc.items():
+            run_ids = sorted(x["run_id"] for x in runs if x["experiment"] == r["experiment"] and x["arm"] == arm)
+            assert [v["run_id"] for v in values] == run_ids
+            assert [v["total"] for v in values] == [stats[run_id]["total"] for run_id in run_ids]
+            assert all("pages_per_minute" in v for v in values)
 
 
 def test_late_rows_and_topk(spark, odd):
