@@ -101,6 +101,18 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_near_lines_of_a_common_segment(spark, monkeypatch):
+    """All lines, made up for the test, share their middle; a key's lines are compared in many blocks."""
+    monkeypatch.setattr(line_dedup, "KEY_LINES", 16)
+    rng = random.Random(6)
+    ends = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(150)]
+    lines = [f"{e} the same middle {e[::-1]}" for e in ends]
+    near = [f"{t[:3]}#{t[4:]}" for t in lines[:40]]
+    docs = spark.createDataFrame([*enumerate([*lines, *near])], "doc_id long, text string")
+    found = {(r["doc_id"], r["first_id"]) for r in line_dedup.repeated_lines(docs).collect() if not r["kept"]}
+    assert found == {(150 + i, i) for i in range(40)}
+
+
 def test_quality_measurements(docs, texts, empty):
     for r in quality_rules.ledger(docs).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", texts[r["doc_id"]] or "")
