@@ -3,13 +3,15 @@
 Passages are TF-IDF vectors over the benchmark's telling terms, weighted by how rare a
 term is in all documents.  A randomised singular value decomposition, whose products Spark sums over
 the benchmark's rows, gives a small latent space.  Every window of every document is placed
-in it, and windows near a benchmark item are candidates.  For these the longest common
-subsequence of words decides; if a good part of an item is there but not most of it, its
-answer (the last sentence) must be there as well.
+in it, and windows near a benchmark item are candidates.  As that space gets crowded with many
+items, places that hold enough of an item's own rarest words are candidates too, however many items
+there are.  For all candidates the longest common subsequence of words decides; if a good part
+of an item is there but not most of it, its answer (the last sentence) must be there as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,6 +28,7 @@ STRIDE = 24  # terms; a window is two strides long
 NEAR = 0.5  # least cosine of a candidate in the latent space
 TELLING = 8  # the rarest terms of an item, or half of them if that is more, are looked for
 WHOLE, PART = 0.8, 0.5  # share of an item's words, in order, that is a leak alone, or with the answer
+SURE = 4  # rare words of an item that a place must hold at least, where the item has enough
 SHORT = 5  # words that an answer has at least, as one or two prove nothing
 ITEMS_AT_ONCE = 1024
 BREAKS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -47,6 +50,20 @@ class Index(NamedTuple):
     items: np.ndarray
 
 
+class Signs(NamedTuple):
+    """Rare words by which items are recognised: entries ``first[t]`` to ``first[t + 1]`` belong to term t (ascending).
+
+    An entry names a set of words; ``least`` words of set s within ``reach`` words make a place a candidate for ``item``.
+    """
+
+    terms: np.ndarray
+    first: np.ndarray
+    sets: np.ndarray
+    item: np.ndarray
+    least: np.ndarray
+    reach: np.ndarray
+
+
 class Lookup:
     """Finds the places of known terms in long arrays; a small table of bits sorts out most of the others."""
 
@@ -152,36 +169,81 @@ def is_leak(item: Item, passage: list[int]) -> float:
     return share if share >= WHOLE or answered else 0.0
 
 
-def search(texts: DataFrame, items: list[Item], index: Index) -> DataFrame:
+def signs_of(items: list[Item], telling: list[list[int]], count: dict[int, int]) -> Signs:
+    """Two sets of rare words per item, one for each way to be a leak.
+
+    A passage with most of the item's words lacks only a few, so of a few more of the rarest
+    words some must be there, and none is missed.  One with half of the words and the answer must
+    hold a quarter of the telling terms, as common words alone stand in order in many texts.
+    """
+    entries, sets = [], []
+    for i, (item, chosen) in enumerate(zip(items, telling, strict=True)):
+        missing, rarest = len(item.terms) - math.ceil(WHOLE * len(item.terms)), sorted(set(item.terms), key=count.__getitem__)
+        most = max(1, min(SURE, len(rarest) - missing))
+        for terms, least in ((rarest[: missing + most], most), (chosen, min(len(chosen), max(2, len(chosen) // 4)))):
+            entries += [(t, len(sets)) for t in terms]
+            sets.append((i, least, len(item.terms) + STRIDE))
+    term, number = (np.array(x, kind) for x, kind in zip(zip(*sorted(entries), strict=True), (np.uint64, np.int64), strict=True))
+    terms, first = np.unique(term, return_index=True)
+    return Signs(terms, np.append(first, len(term)), number, *np.array(sets, np.int64).T)
+
+
+def sure_places(signs: Signs, known: Lookup, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the texts from which on enough rare words of an item stand close together, and the item."""
+    place, term = known(found.key)
+    each = np.diff(signs.first)[term]
+    entry = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(signs.first[term], each)
+    size = np.int64(len(found.key) + 1)
+    both = np.sort(signs.sets[entry] * size + np.repeat(place, each))
+    number, place = both // size, both % size
+    last = np.arange(len(both)) + signs.least[number] - 1
+    inside = np.flatnonzero(last < len(both))
+    number, start, end = number[inside], place[inside], both[last[inside]] - number[inside] * size
+    text_end = found.first[np.searchsorted(found.first, start, side="right")]
+    full = end < np.minimum(start + signs.reach[number], text_end)
+    return start[full], signs.item[number[full]]
+
+
+def near_windows(index: Index, known: Lookup, found: Words, fewest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows start that lie near an item in the latent space, and the item."""
+    place, term = known(found.key)
+    if not len(place):
+        return place, place
+    text = np.searchsorted(found.first, place, side="right") - 1
+    # number the strides of all texts, with a free number between two texts
+    stride = (found.first[text] // STRIDE + 2 * text) + (place - found.first[text]) // STRIDE
+    number, first = np.unique(stride, return_index=True)
+    single, hits = np.add.reduceat(index.places[term], first), np.diff(np.append(first, len(place)))
+    follows = np.flatnonzero(np.diff(number) == 1)
+    vector, held = single.copy(), hits.copy()
+    vector[follows] += single[follows + 1]
+    held[follows] += hits[follows + 1]
+    full = held >= fewest
+    start = (place[first] - (place[first] - found.first[text[first]]) % STRIDE)[full]
+    window, item = np.nonzero(unit(vector[full]) @ index.items.T >= NEAR)
+    return start[window], item
+
+
+def search(texts: DataFrame, items: list[Item], index: Index, signs: Signs) -> DataFrame:
     """Pairs of a text (id, text) and an item of which it holds a passage, with the share of the item that is there."""
 
     fewest = min(3, *(len(set(item.terms)) for item in items))  # telling terms of a window that can hold half an item
+    size = np.array([len(item.terms) for item in items])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lookup(index.terms)
+        known, rare = Lookup(index.terms), Lookup(signs.terms)
         for batch in batches:
             for part in pieces(batch, "text"):
                 found, ids, best = terms_of(part.column("text")), part.column("id").to_numpy(), {}
-                place, term = known(found.key)
-                if not len(place):
-                    continue
-                text = np.searchsorted(found.first, place, side="right") - 1
-                # number the strides of all texts, with a free number between two texts
-                stride = (found.first[text] // STRIDE + 2 * text) + (place - found.first[text]) // STRIDE
-                number, first = np.unique(stride, return_index=True)
-                single, hits = np.add.reduceat(index.places[term], first), np.diff(np.append(first, len(place)))
-                follows = np.flatnonzero(np.diff(number) == 1)
-                vector, held = single.copy(), hits.copy()
-                vector[follows] += single[follows + 1]
-                held[follows] += hits[follows + 1]
-                full = held >= fewest
-                text, start, vector = text[first][full], (place[first] - (place[first] - found.first[text[first]]) % STRIDE)[full], vector[full]
-                near = unit(vector) @ index.items.T >= NEAR
-                for w, i in np.argwhere(near).tolist():
-                    item, t = items[i], text[w]
-                    a, b = max(found.first[t], start[w] - len(item.terms)), min(found.first[t + 1], start[w] + 2 * STRIDE + len(item.terms))
+                near, near_item = near_windows(index, known, found, fewest)
+                sure, sure_item = sure_places(signs, rare, found)
+                start = np.concatenate((near - size[near_item], sure - size[sure_item] - STRIDE))
+                end = np.concatenate((near + size[near_item] + 2 * STRIDE, sure + size[sure_item] + STRIDE))
+                text = np.searchsorted(found.first, np.concatenate((near, sure)), side="right") - 1
+                start, end = np.maximum(start, found.first[text]), np.minimum(end, found.first[text + 1])
+                for t, i, a, b in zip(*(x.tolist() for x in (text, np.concatenate((near_item, sure_item)), start, end)), strict=True):
                     if best.get((t, i), 0) < 1:
-                        best[t, i] = max(best.get((t, i), 0), is_leak(item, found.key[a:b].tolist()))
+                        best[t, i] = max(best.get((t, i), 0), is_leak(items[i], found.key[a:b].tolist()))
                 leaked = [(int(ids[t]), items[i].id, share) for (t, i), share in best.items() if share]
                 if leaked:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*leaked, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["id", "item_id", "share"])
@@ -214,7 +276,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         places = weight[:, None] * latent_space(own, terms, weight)
         known = Lookup(terms)
         directions = unit(np.array([places[known(np.array(item.terms, np.uint64))[1]].sum(0) for item in items], np.float32))
-        found = search(texts, items, Index(terms, places, directions))
+        found = search(texts, items, Index(terms, places, directions), signs_of(items, telling, count))
         result = found if result is None else result.union(found)
     if result is None:
         result = docs.sparkSession.createDataFrame([], "id long, item_id long, share double")

@@ -181,6 +181,18 @@ def test_benchmark_passages_are_found(spark, empty):
     assert decontamination.leaks(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages_among_many(spark):
+    """1,024 items, made up for the test, from one small vocabulary; the short ones are looked for, with a word left out of some."""
+    rng = random.Random(8)
+    names = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(1500)]
+    items = [rng.choices(names, k=rng.randint(10, 19) if i < 300 else rng.randint(20, 60)) for i in range(1024)]
+    held = [item if i % 2 else item[:4] + item[5:] for i, item in enumerate(items[:300])]
+    rows = [(i, " ".join([*rng.choices(names, k=60), *item, *rng.choices(names, k=60)])) for i, item in enumerate(held)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(i, i) for i in range(300)}
+
+
 def test_language_model(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PLACES_PER_SHARD", 3000)
     tokens = [[*lower(t).split(), None] for t in texts]
