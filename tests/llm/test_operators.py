@@ -96,11 +96,18 @@ def test_repeated_lines(spark, empty):
     rows = [(1, f"{line}\nshort"), (2, f"first\n{line[:20]}X{line[21:]}"), (3, f"{line}!\n{line}"), (4, None), (5, "short"), (6, line)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r["doc_id"], r["line"]): (r["first_id"], r["first_line"], r["kept"]) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {(1, 0): (1, 0, True), (2, 1): (1, 0, False), (3, 0): (1, 0, False), (3, 1): (1, 0, False), (6, 0): (1, 0, False)}
-    assert {tuple(r) for r in line_dedup.without_repeats(docs).collect()} == {(1, f"{line}\nshort"), (2, "first"), (4, None), (5, "short")}
+    near = {(1, 0): (1, 0, True), (2, 1): (1, 0, False), (3, 0): (1, 0, False), (3, 1): (1, 0, False), (6, 0): (1, 0, False)}
+    assert found == near | {(1, 1): (1, 1, True), (5, 0): (1, 1, False)}
+    assert {tuple(r) for r in line_dedup.without_repeats(docs).collect()} == {(1, f"{line}\nshort"), (2, "first"), (4, None)}
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Menu\n \n\nx"), (2, "Mend\n \nx"), (3, "\nMenu")], "doc_id long, text string")
+    found = {(r["doc_id"], r["line"], r["first_id"], r["first_line"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(1, 0, 1, 0), (3, 1, 1, 0), (1, 3, 1, 3), (2, 2, 1, 3)}
+
+
 def test_near_lines_of_a_common_segment(spark, monkeypatch):
     """All lines, made up for the test, share their middle; a key's lines are compared in many blocks."""
     monkeypatch.setattr(line_dedup, "KEY_LINES", 16)
