@@ -1,11 +1,11 @@
 """Licence notices in texts, found by an exact set-similarity join with known templates.
 
-A text block (a line) matches a template if it holds at least a given share of
-the template's distinct words.  Words are ordered by how many documents hold
-them, rarest first.  A matching block must then hold one of the template's first
-few words, must be long enough, and the places of the first shared word bound
-how many words the two can share at all.  Only pairs that pass these filters are
-compared in full, and no match is missed.
+A text block matches a template if it holds at least a given share of the
+template's distinct words.  Blocks are runs of consecutive words, also across
+line breaks, as notices are often wrapped.  Words are ordered by how many
+documents hold them, rarest first.  A matching block must then hold one of the
+template's first few words, so only blocks around these are compared, and no
+match is missed.
 
 Three short phrases are also looked for word by word in the whole text.
 """
@@ -45,6 +45,7 @@ TEMPLATES = [
 ]
 
 CONTAINMENT = 0.9
+ROOM = 2  # a block has so many times the words of its template, as notices name works and owners in between
 
 
 def words_of(text: Column) -> Column:
@@ -74,39 +75,41 @@ def phrase_starts(words: Column, phrase: str) -> Column:
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: word count, phrase places, and the labels of phrases and matching templates.
 
-    ``score`` is 1 for a phrase, else the largest share of a template that one line
-    holds, or 0 if no line reaches ``containment``.  A null text counts as empty;
+    ``score`` is 1 for a phrase, else the largest share of a template that one block
+    holds, or 0 if no block reaches ``containment``.  A null text counts as empty;
     repeated rows each get their own result; other columns are ignored.
     """
-    sets = [set(re.findall(r"[a-z0-9]+", text.lower())) for _, text in templates]
+    parts = [re.findall(r"[a-z0-9]+", text.lower()) for _, text in templates]
+    sets, spans = [set(p) for p in parts], [ROOM * len(p) for p in parts]
     order = rare_first(docs, text_col, set().union(*sets))
     ranks = [sorted(order.index(w) + 1 for w in s) for s in sets]
     need = [math.ceil(containment * len(s) - 1e-9) for s in sets]
     opening = sorted({r for rank, n in zip(ranks, need, strict=True) for r in rank[: len(rank) - n + 1]})
     probes = strings([order[r - 1] for r in opening])
 
-    read = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), words_of(F.col(text_col)).alias("_words"))
+    read = docs.select(F.col(id_col), words_of(F.col(text_col)).alias("_words"))
     words = F.col("_words")
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.arrays_overlap(words_of(line), probes))
+    starts = F.array_compact(F.transform(words, lambda w, i: F.when(F.array_contains(probes, w), i)))
+    around = F.transform(starts, lambda i: block_around(words, i, max(spans, default=1), order))
     places = {label: phrase_starts(words, phrase) for phrase, label in PHRASES.items()}
     scanned = read.select(
         F.monotonically_increasing_id().alias("_row"),
         id_col,
         F.size(words).cast("long").alias("n_words"),
         F.struct(*[p.alias(label) for label, p in places.items()]).alias("_places"),
-        F.when(F.arrays_overlap(words, probes), lines).otherwise(F.array().cast("array<string>")).alias("_lines"),
+        F.when(F.arrays_overlap(words, probes), around).alias("_blocks"),
     )
     at = F.flatten(F.array(*[F.col("_places")[label] for label in places]))
     base = F.array_compact(F.array(*[F.when(F.size(F.col("_places")[label]) > 0, label) for label in places]))
     scanned = stored(
         scanned.select(
-            "_row", id_col, "n_words", "_lines", F.size(at).cast("long").alias("n_base"),
+            "_row", id_col, "n_words", "_blocks", F.size(at).cast("long").alias("n_base"),
             F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"), base.alias("_base"),
         ),
         "license-scan",
     )
 
-    found = matches(scanned.select("_row", F.posexplode("_lines").alias("_line", "_text")), templates, order, ranks, need)
+    found = matches(scanned.select("_row", F.inline("_blocks")), templates, ranks, need, spans)
     by_row = found.groupBy("_row").agg(F.collect_set("label").alias("_more"), F.max("share").alias("_share"))
     labels = F.array_union("_base", F.coalesce("_more", F.array().cast("array<string>")))
     return scanned.join(by_row, "_row", "left").select(
@@ -117,24 +120,31 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containm
     )
 
 
-def matches(blocks: DataFrame, templates: list[tuple[str, str]], order: list[str], ranks: list[list[int]], need: list[int]) -> DataFrame:
-    """Every pair of a block (_row, _line, _text) and a template that the block holds to the needed share."""
+def block_around(words: Column, i: Column, reach: int, order: list[str]) -> Column:
+    """The ranks of the words less than ``reach`` places from word i (0 for words of no template), and the place of word i there."""
+    before = F.least(i, F.lit(reach - 1))
+    near = F.slice(words, i - before + 1, before + reach)
+    return F.struct(before.alias("_at"), F.transform(near, lambda w: F.array_position(strings(order), w).cast("int")).alias("_near"))
+
+
+def matches(blocks: DataFrame, templates: list[tuple[str, str]], ranks: list[list[int]], need: list[int], spans: list[int]) -> DataFrame:
+    """Every template that some words in a row hold to the needed share, around an opening word (_row, _at, _near)."""
     index = F.array(*[
-        F.struct(F.lit(r).alias("rank"), F.lit(i).alias("i"), F.lit(label).alias("label"), F.lit(least).alias("need"), F.array(*map(F.lit, rank)).alias("template"))
-        for (label, _), rank, least in zip(templates, ranks, need, strict=True)
-        for i, r in enumerate(rank[: len(rank) - least + 1])
+        F.struct(F.lit(r).alias("rank"), F.lit(label).alias("label"), F.lit(least).alias("need"), F.lit(span).alias("span"), F.array(*map(F.lit, rank)).alias("template"))
+        for (label, _), rank, least, span in zip(templates, ranks, need, spans, strict=True)
+        for r in rank[: len(rank) - least + 1]
     ])
     opening = blocks.sparkSession.range(1).select(F.inline(index))  # as many rows as the templates have opening words
 
-    known = F.transform(words_of(F.col("_text")), lambda w: F.array_position(strings(order), w).cast("int"))
-    held = blocks.select("_row", "_line", F.sort_array(F.array_distinct(F.array_remove(known, 0))).alias("_held"))
-    shared = F.size(F.array_intersect("_held", "template"))
+    # a block begins with a word of the template and reaches the opening word
+    begins = F.filter(F.sequence(F.greatest(F.col("_at") - F.col("span") + 1, F.lit(0)), "_at"), lambda i: F.array_contains("template", F.get("_near", i)))
+    shared = F.array_max(F.transform(begins, lambda i: F.size(F.array_intersect(F.slice("_near", i + 1, F.col("span")), "template"))))
     return (
-        held.select("_row", "_line", "_held", F.posexplode("_held").alias("j", "rank"))
+        blocks.withColumn("rank", F.get("_near", F.col("_at")))
         .join(F.broadcast(opening), "rank")
-        .filter(F.size("_held") >= F.col("need"))
-        .filter(F.least(F.size("template") - F.col("i"), F.size("_held") - F.col("j")) >= F.col("need"))
-        .filter(shared >= F.col("need"))
-        .select("_row", "_line", "label", (shared / F.size("template")).alias("share"))
+        .filter(F.size(F.array_intersect("_near", "template")) >= F.col("need"))
+        .withColumn("_shared", shared)
+        .filter(F.col("_shared") >= F.col("need"))
+        .select("_row", "label", (F.col("_shared") / F.size("template")).alias("share"))
         .distinct()
     )

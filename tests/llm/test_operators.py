@@ -149,6 +149,15 @@ def test_license_labels(spark, empty):
     assert license_scan.scan(empty).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    apart = "Released\n" + "some words\n" * 20 + "under the MIT\nLicense"
+    texts = [mit, f"{'word ' * 90}\n{bsd}\n{mit}", apart, "Released under\r\n\r\nthe MIT"]
+    found = license_scan.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in found] == [("mit", 1.0), ("bsd,mit", 1.0), ("", 0.0), ("", 0.0)]
+
+
 def test_token_counts_match_the_library(docs, texts, empty):
     from tokenizers import Tokenizer
 
