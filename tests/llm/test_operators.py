@@ -108,6 +108,19 @@ def test_short_lines_repeat_only_if_equal(spark):
     assert found == {(1, 0, 1, 0), (3, 1, 1, 0), (1, 3, 1, 3), (2, 2, 1, 3)}
 
 
+def test_edits_count_characters(spark):
+    """Two changed letters, in made-up lines, are found in every script."""
+    pairs = [
+        ("la première leçon après l'été, écrite à côté", "la premiere lecon après l'été, écrite à côté"),
+        ("первая строка текста для проверки", "первая струка текста для провирки"),
+        ("学而时习之不亦说乎有朋自远方来", "学而时习之不亦悦乎有朋自远处来"),
+        ("three smiles 😀😀😀 in a line of words", "three smiles 😀😎😎 in a line of words"),
+    ]
+    docs = spark.createDataFrame([(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)], "doc_id long, text string")
+    found = {(r["doc_id"], r["first_id"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(2 * i + k, 2 * i) for i in range(len(pairs)) for k in range(2)}
+
+
 def test_near_lines_of_a_common_segment(spark, monkeypatch):
     """All lines, made up for the test, share their middle; a key's lines are compared in many blocks."""
     monkeypatch.setattr(line_dedup, "KEY_LINES", 16)
