@@ -92,14 +92,15 @@ def terms_of(texts: pa.Array) -> Words:
 
 
 def read_items(rows: list) -> list[Item]:
-    """Items with at least one term; the answer is the last line, or else the last sentence."""
+    """Items with at least one term; the answer is the last line or sentence, or the last few words of a single sentence."""
     last = [re.split(r"\n|(?<=[.?!])\s", (r["text"] or "").strip())[-1] for r in rows]
     whole, answer = terms_of(pa.array([r["text"] for r in rows], pa.string())), terms_of(pa.array(last, pa.string()))
     items = []
     for i, r in enumerate(rows):
         terms = whole.key[whole.first[i] : whole.first[i + 1]].tolist()
         if terms:
-            items.append(Item(r["id"], terms, terms[-max(SHORT, int(answer.first[i + 1] - answer.first[i])) :]))
+            size = int(answer.first[i + 1] - answer.first[i])
+            items.append(Item(r["id"], terms, terms[-max(SHORT, size if size < len(terms) else 0) :]))
     return items
 
 

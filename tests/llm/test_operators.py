@@ -210,6 +210,15 @@ def test_benchmark_passages_are_found(spark, empty):
     assert decontamination.leaks(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark.limit(0)).count() == 0
 
 
+def test_reworded_benchmark_item_of_one_sentence(spark):
+    item = [f"word{i}" for i in range(30)]
+    reworded = ["other" if i % 3 == 1 and i < 25 else w for i, w in enumerate(item)]
+    other_end = [*reworded[:-1], "end"]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([reworded, other_end])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item) + ".")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, benchmark).collect()] == [(0, 7)]
+
+
 def test_short_benchmark_passages_among_many(spark):
     """1,024 items, made up for the test, from one small vocabulary; the short ones are looked for, with a word left out of some."""
     rng = random.Random(8)
