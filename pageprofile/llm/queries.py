@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.llm import decontamination, license_scan, line_dedup, near_dedup, ngram_lm, packing, quality_rules, sharding, token_counts, toxicity
+from pageprofile.llm import decontamination, license_scan, line_dedup, near_dedup, ngram_lm, packing, quality_rules, ranked_search, sharding, token_counts, toxicity, vector_dedup
 from pageprofile.sources.tables import read_table
 
 SHARDS = 24
@@ -90,3 +90,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of four fifths of them; the rest is held out."""
     scores = ngram_lm.score(read_table(spark, tables_dir, "documents"), fold(5) != 1)
     return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label that point nearly the same way (cosine of 0.98 or more), one row per vector."""
+    return vector_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
