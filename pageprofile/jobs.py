@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.operators import audits, cleaning, fetch_log, links, pages, profiles, store
+from pageprofile.operators import audits, cleaning, fetch_log, history, links, pages, profiles, store
 from pageprofile.operators import kmeans as km
 from pageprofile.plans import clustering as cl
 from pageprofile.plans import experiments, ingest
@@ -145,6 +145,15 @@ def merge_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_all_batches(spark, tables_dir).outcomes
 
 
+def page_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Every version of every page's record, with the batches between which it held.
+
+    With the ``work`` folder of an earlier start, its history is extended by the batches that are new.
+    """
+    lines, work = _t(spark, tables_dir, "feature_lines"), work or new_work_dir(spark, "page-history")
+    return history.extend_history(lines, _store(spark, tables_dir), work).history
+
+
 # -- feature store analysis -----------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ expressions, so the parse runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageprofile.functions.expressions import computed_once
@@ -114,6 +114,11 @@ def parse_line(line: Column) -> Column:
     return F.transform(F.array(framed), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take an object that repeats a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(lines: DataFrame) -> DataFrame:
     """Lines with their VARIANT parse in ``v`` (null when the line is not JSON).
 
@@ -122,6 +127,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     """
     if "v" in lines.columns:
         return lines
+    allow_repeated_keys(lines.sparkSession)
     return lines.select("*", computed_once(parse_line(F.col("line"))).alias("v"))
 
 
@@ -193,6 +199,7 @@ def _count_ok(value: Column) -> Column:
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check of each feature line, null when every check passes."""
+    allow_repeated_keys(lines.sparkSession)
     p = lines.select("*", computed_once(parse_line(F.col("line"))).alias("v"))
     v = F.col("v")
     staged = p.select(
