@@ -567,15 +567,31 @@ def append_raw_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.raw_store
 
 
-def ingest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole ingest job for run 101: harvest, extract, merge, export."""
-    return ingest.ingest_crawl(
-        run_id=101,
-        runs=_t(spark, tables_dir, "crawl_runs"),
+def _ingest(spark: SparkSession, tables_dir: str, runs: DataFrame, work: str | None, **options) -> ingest.Backfill:
+    return ingest.ingest_runs(
+        runs=runs,
         requests=_t(spark, tables_dir, "harvest_requests"),
         listings=_t(spark, tables_dir, "listing_pages"),
         article_pages=_t(spark, tables_dir, "article_pages"),
         feature_store=_store(spark, tables_dir),
         raw_urls=_t(spark, tables_dir, "url_manifests"),
-        out_dir=new_work_dir(spark, "ingest"),
-    ).snapshot
+        work=work or new_work_dir(spark, "ingest"),
+        **options,
+    )
+
+
+def ingest_crawl(spark: SparkSession, tables_dir: str, run_id: int = 101, work: str | None = None, use_upsert: bool = True) -> DataFrame:
+    """The whole ingest job for one crawl run: harvest, extract, merge (or append), export.
+
+    With a ``work`` folder the run builds on those that were finished there, and is not repeated if it is one of them.
+    """
+    runs = _t(spark, tables_dir, "crawl_runs").filter(F.col("run_id") == run_id)
+    return _ingest(spark, tables_dir, runs, work, use_upsert=use_upsert).snapshot
+
+
+def crawl_backfill(spark: SparkSession, tables_dir: str, work: str | None = None, most: int | None = None) -> DataFrame:
+    """What each crawl run added to the store, all runs ingested oldest first.
+
+    With the ``work`` folder of an earlier start, finished runs are skipped; ``most`` limits the runs of this start.
+    """
+    return _ingest(spark, tables_dir, _t(spark, tables_dir, "crawl_runs"), work, most=most).ledger.select(*ingest.RUN_COUNTS)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from pageprofile import jobs
 from pageprofile.functions.html_scan import scan_article
+from pageprofile.operators import store
 from pageprofile.plans import ingest
+from pageprofile.sources import exports
 from pageprofile.sources.tables import read_table
 
 
@@ -36,39 +39,83 @@ def test_page_status_matches_plain_scan(spark, sf001):
 
 
 def test_idempotency_audit_counts(spark, sf001, scratch):
-    store = read_table(spark, sf001, "feature_store")
+    stored = read_table(spark, sf001, "feature_store")
     records = jobs.extract_page_features(spark, sf001)
     n = records.count()
-    audit = {r["mode"]: r for r in ingest.idempotency_audit(store, records, scratch).counts.collect()}
+    audit = {r["mode"]: r for r in ingest.idempotency_audit(stored, records, scratch).counts.collect()}
     assert audit["insert"]["duplicates_created"] == n
-    assert audit["insert"]["run_1_count"] == store.count() + n
+    assert audit["insert"]["run_1_count"] == stored.count() + n
     assert audit["upsert"]["duplicates_created"] == 0
     assert all(r["run_1_seconds"] > 0 and r["run_2_seconds"] > 0 for r in audit.values())
 
 
+def ingest_tables(spark, folder):
+    return {arg: read_table(spark, folder, name) for arg, name in (
+        ("runs", "crawl_runs"), ("requests", "harvest_requests"), ("listings", "listing_pages"),
+        ("article_pages", "article_pages"), ("feature_store", "feature_store"), ("raw_urls", "url_manifests"))}
+
+
+def by_key(df):
+    return {r["url_hash"]: r.asDict() for r in df.collect()}
+
+
 def test_ingest_run_keeps_untouched_keys_and_reruns_cleanly(spark, sf001, scratch):
-    t = {name: read_table(spark, sf001, name) for name in (
-        "crawl_runs", "harvest_requests", "listing_pages", "article_pages", "feature_store", "url_manifests")}
-    first = ingest.ingest_crawl(101, t["crawl_runs"], t["harvest_requests"], t["listing_pages"],
-                                t["article_pages"], t["feature_store"], t["url_manifests"], f"{scratch}/a")
-    snapshot = {r["url_hash"]: r.asDict() for r in first.snapshot.collect()}
-    stored = {r["url_hash"]: r.asDict() for r in t["feature_store"].collect()}
-    touched = {r["url"] for r in first.manifests.collect()}
+    t = ingest_tables(spark, sf001)
+    t["runs"] = t["runs"].filter("run_id = 101")
+    first = ingest.ingest_runs(**t, work=f"{scratch}/a")
+    snapshot, stored = by_key(first.snapshot), by_key(t["feature_store"])
+    m = first.raw_store.exceptAll(t["raw_urls"].select(*first.raw_store.columns)).collect()
+    assert {r["run_id"] for r in m} == {101}
+    touched = {r["url"] for r in m}
     for key, row in stored.items():
         if row["url"] not in touched:
             assert snapshot[key] == row
-    assert first.exported_lines == len(snapshot)
+    assert by_key(exports.read_features_export(spark, first.export)) == snapshot
     # within a run no URL is harvested twice, and no request exceeds its cap
-    m = first.manifests.collect()
-    assert len({r["url"] for r in m}) == len(m)
-    caps = {r["request_id"]: r["target_count"] for r in t["harvest_requests"].collect()}
+    assert len(touched) == len(m)
+    caps = {r["request_id"]: r["target_count"] for r in t["requests"].collect()}
     per_req = {}
     for r in m:
         per_req[r["request_id"]] = per_req.get(r["request_id"], 0) + 1
     assert all(per_req[q] <= caps[q] for q in per_req)
-    again = ingest.ingest_crawl(101, t["crawl_runs"], t["harvest_requests"], t["listing_pages"],
-                                t["article_pages"], first.snapshot, t["url_manifests"], f"{scratch}/b")
-    assert {r["url_hash"]: r.asDict() for r in again.snapshot.collect()} == snapshot
+    t["feature_store"] = first.snapshot
+    again = ingest.ingest_runs(**t, work=f"{scratch}/b")
+    assert by_key(again.snapshot) == snapshot
+    inserted = ingest.ingest_runs(**t, work=f"{scratch}/c", use_upsert=False)
+    entry = inserted.ledger.first()
+    assert entry["saved"] == entry["success"] > 0 and inserted.snapshot.count() == len(snapshot) + entry["success"]
+
+
+def test_backfill_goes_on_after_a_stop(spark, sf001, scratch, monkeypatch):
+    t = ingest_tables(spark, sf001)
+    t["requests"] = t["requests"].unionByName(t["requests"].limit(1).selectExpr("-1L request_id", "-7L run_id", "start_url", "category", "target_count", "requested_at"))
+    whole = ingest.ingest_runs(**t, work=f"{scratch}/whole")
+    ledger = {r["run_id"]: r.asDict() for r in whole.ledger.collect()}
+    runs = [r["run_id"] for r in t["runs"].orderBy("started_at", "run_id").collect()]
+    assert [r["run_id"] for r in whole.ledger.orderBy("position").collect()] == runs
+    rows = t["feature_store"].count()
+    for run in runs:
+        r = ledger[run]
+        assert r["success"] + r["failures"] == r["harvested"] and r["saved"] + r["updated"] == r["success"] and r["timeouts"] <= r["failures"]
+        assert r["requests"] == t["requests"].filter(f"run_id = {run}").count()
+        rows += r["saved"]
+        assert r["store_rows"] == rows
+
+    # a start that ends after three runs, one that breaks off in the middle of a run, and one that ends the work
+    ingest.ingest_runs(**t, work=f"{scratch}/steps", most=3)
+    write, left = store.write_snapshot, iter([True, True])
+    monkeypatch.setattr(store, "write_snapshot", lambda df, path: write(df, path) if next(left, False) else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingest.ingest_runs(**t, work=f"{scratch}/steps")
+    monkeypatch.undo()
+    assert ingest.read_ledger(spark, f"{scratch}/steps").count() == 5
+    last = ingest.ingest_runs(**t, work=f"{scratch}/steps")
+    drop = lambda r: {k: v for k, v in r.asDict().items() if k != "folder"}
+    assert [drop(r) for r in last.ledger.orderBy("position").collect()] == [drop(r) for r in whole.ledger.orderBy("position").collect()]
+    assert by_key(last.snapshot) == by_key(whole.snapshot)
+    assert last.raw_store.exceptAll(whole.raw_store).isEmpty() and whole.raw_store.exceptAll(last.raw_store).isEmpty()
+    done = ingest.ingest_runs(**t, work=f"{scratch}/steps")
+    assert done.export is None and by_key(done.snapshot) == by_key(whole.snapshot)
 
 
 def test_page_feature_jobs_match_plain_scan_of_current_pages(spark, odd):
