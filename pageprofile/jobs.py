@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageprofile.operators import audits, cleaning, fetch_log, history, links, pages, profiles, store
+from pageprofile.operators import audits, bucketed_store, cleaning, fetch_log, history, links, page_types, pages, profiles, store
 from pageprofile.operators import kmeans as km
 from pageprofile.plans import clustering as cl
 from pageprofile.plans import experiments, ingest
+from pageprofile.schemas import FEATURE_COLUMNS
 from pageprofile.session import new_work_dir
 from pageprofile.sources import exports, manifests
 from pageprofile.sources import feature_lines as fl
@@ -317,9 +318,40 @@ def sweep_k_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.sweep_k_fitted(_store(spark, tables_dir))
 
 
-def clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clustering_run(spark: SparkSession, tables_dir: str, use_scaling: bool = True) -> DataFrame:
     """The whole analysis job: best seeded k-means by silhouette, labelled profiles, CSV outputs."""
-    return cl.clustering_run(_store(spark, tables_dir), new_work_dir(spark, "clustering-run")).profiles
+    return cl.clustering_run(_clean(spark, tables_dir), new_work_dir(spark, "clustering-run"), use_scaling=use_scaling).profiles
+
+
+def analyse_export(spark: SparkSession, tables_dir: str, use_scaling: bool = True) -> DataFrame:
+    """The whole analysis job straight from exported record lines, each of which counts as a page."""
+    clean = cleaning.clean_records(fl.read_features_jsonl(_t(spark, tables_dir, "feature_lines")))
+    run = cl.clustering_run(clean.checkpoint(), new_work_dir(spark, "export-analysis"), use_scaling=use_scaling)
+    score = F.lit(run.silhouette).cast("double").alias("silhouette")
+    return run.profiles.select("cluster", "k", score, "size", *FEATURE_COLUMNS, "label")
+
+
+def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two coordinates per clustered page for plotting, along the principal components, and its cluster."""
+    return page_types.cluster_map(_canonical(spark, tables_dir))
+
+
+def cluster_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far k-means fits from different random starts agree, per k and two seeds."""
+    return cl.cluster_stability(_store(spark, tables_dir))
+
+
+def page_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages unlike the rest of their cluster, with the feature that sets each apart."""
+    return page_types.page_outliers(_canonical(spark, tables_dir))
+
+
+def page_type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How pages move between page types when the exported batches are loaded; the types' model is saved."""
+    types = cl.canonical_page_types(_store(spark, tables_dir))
+    types.save(spark, f"{new_work_dir(spark, 'page-types')}/model")
+    after = cleaning.clean_features(_load_all_batches(spark, tables_dir).snapshot)
+    return page_types.type_transitions(types.of(_clean(spark, tables_dir)), types.of(after))
 
 
 # -- article pages ------------------------------------------------------------------
@@ -426,10 +458,12 @@ def append_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.append_features(_store(spark, tables_dir), _records(spark, tables_dir))
 
 
-def upsert_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store after merging extracted records on url_hash, written as a new snapshot."""
-    merged = store.upsert_features(_store(spark, tables_dir), _records(spark, tables_dir), ["url"])
-    return store.write_snapshot(merged, new_work_dir(spark, "upsert"))
+def upsert_features(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The store after merging extracted records on url_hash, written as a new snapshot.
+
+    With the ``work`` folder of an earlier load, only the buckets that hold one of the records are written anew.
+    """
+    return bucketed_store.load_records(_records(spark, tables_dir), work or new_work_dir(spark, "upsert"), ["url"], _store(spark, tables_dir))
 
 
 def idempotency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,6 +511,20 @@ def recrawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.recrawl_queue(_t(spark, tables_dir, "url_manifests"), page_status(spark, tables_dir), _t(spark, tables_dir, "fetch_attempts"))
 
 
+def extraction_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What extracting the stored pages again would change in the feature store, value by value."""
+    stored = _store(spark, tables_dir)
+    return audits.extraction_diff(stored, pages.current_page_features(_t(spark, tables_dir, "article_pages"), stored))
+
+
+def crawl_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per harvest request, how many pages are left after each stage from listing to analysis."""
+    scan, walk = _walk(spark, tables_dir)
+    listed = links.dedupe_links(walk, scan).checkpoint()
+    features = pages.current_page_features(_t(spark, tables_dir, "article_pages"), listed)
+    return audits.crawl_funnel(_t(spark, tables_dir, "harvest_requests"), listed, features, _store(spark, tables_dir), _clean(spark, tables_dir))
+
+
 # -- manifests and listing pages ------------------------------------------------------
 
 

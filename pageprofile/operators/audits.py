@@ -100,6 +100,51 @@ def politeness_audit(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+EXTRACTED_FIELDS = [
+    "first_paragraph", "page_length_chars", "num_sections", "num_references", "has_infobox", "num_infobox_rows", "num_categories", "num_images",
+]
+
+
+def extraction_diff(store: DataFrame, features: DataFrame) -> DataFrame:
+    """Every value of the store that extracting its page again would change, with both values as text.
+
+    Only pages that load successfully count.  A stored null differs from every value.
+    """
+    fresh = features.filter(F.col("status") == "success").select("url", F.struct(*EXTRACTED_FIELDS).alias("fresh"))
+    both = store.select("url_hash", "url", *EXTRACTED_FIELDS).join(fresh, "url")
+    values = [F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("stored"), F.col(f"fresh.{c}").cast("string").alias("extracted")) for c in EXTRACTED_FIELDS]
+    return both.select("url_hash", F.inline(F.array(*values))).filter(~F.col("stored").eqNullSafe(F.col("extracted")))
+
+
+FUNNEL_STAGES = ["listed", "harvested", "fetched", "extracted", "stored", "analysed"]
+
+
+def crawl_funnel(requests: DataFrame, unique_links: DataFrame, features: DataFrame, store: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per request, how many of its pages are left after each stage; a page counts only if it passed all stages before.
+
+    ``unique_links`` has every request's unique URLs in order of discovery (``seq``), ``features`` the current
+    page of every URL that may have one.  How far a URL gets after harvesting is the same for all
+    requests, so it is worked out once per URL.
+    """
+    caps = unique_links.join(requests.select("request_id", "target_count"), "request_id")
+    listed = caps.select("request_id", "url", (F.col("seq") < F.col("target_count")).alias("harvested"))
+    keys = store.select("url_hash", F.lit(True).alias("_stored")).join(clean.select("url_hash", F.lit(True).alias("_clean")), "url_hash", "left")
+    reached = (
+        features.select("url", "status", F.md5("url").alias("url_hash"))
+        .join(keys, "url_hash", "left")
+        .select("url", F.lit(True).alias("fetched"), (F.col("status") == "success").alias("extracted"), F.col("_stored").alias("stored"), F.col("_clean").alias("analysed"))
+    )
+    passed, counts = F.lit(True), [F.count("*").alias("listed")]
+    for stage in FUNNEL_STAGES[1:]:
+        passed = passed & F.coalesce(stage, F.lit(False))
+        counts.append(F.count_if(passed).alias(stage))
+    per_request = listed.join(reached, "url", "left").groupBy("request_id").agg(*counts)
+    return requests.select("request_id", "category").join(per_request, "request_id", "left").select(
+        "request_id", "category", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in FUNNEL_STAGES]
+    )
+
+
+
 POLITENESS_AUDIT_SQL = """
 WITH a AS (SELECT DISTINCT attempt_id, run_id, started_at, elapsed_s FROM fetch_attempts),
 t AS (SELECT run_id, attempt_id, epoch_us(started_at) AS s,

@@ -29,6 +29,12 @@ def clean_features(store: DataFrame, min_length: int = MIN_PAGE_LENGTH) -> DataF
     )
 
 
+def clean_records(records: DataFrame, min_length: int = MIN_PAGE_LENGTH) -> DataFrame:
+    """The analysis table straight from exported records, one row per record; NaN counts as a gap too."""
+    filled = records.select("url_hash", "url", "title", *[F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS])
+    return filter_short_pages(filled, min_length)
+
+
 def fill_null_features(records: DataFrame) -> DataFrame:
     """Replace null features with 0.0; NaN is kept as it is."""
     return records.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in FEATURE_COLUMNS})

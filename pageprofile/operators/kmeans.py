@@ -89,12 +89,12 @@ def standardize_features(clean: DataFrame, scaler: Scaler | None = None) -> Data
 
 
 
-def nearest_centre() -> Column:
-    """struct(sq_distance, cluster) of the nearest of the ``centres`` column's rows; ties to the lower id."""
+def nearest_centre(centres: Column) -> Column:
+    """struct(sq_distance, cluster) of the nearest of these centres; ties to the lower id."""
     x = F.array(*[F.col(v) for v in VEC])
     return F.array_min(
         F.transform(
-            "centres",
+            centres,
             lambda c, i: F.struct(
                 F.aggregate(
                     F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, y: acc + y
@@ -125,7 +125,7 @@ def _assign_many(points: DataFrame, centres_by_k: dict) -> DataFrame:
     return (
         points.select("*", ks)
         .select("*", per_k_literal(centres, "array<array<double>>").alias("centres"))
-        .select("*", nearest_centre().alias("_best"))
+        .select("*", nearest_centre(F.col("centres")).alias("_best"))
         .select(
             *points.columns,
             "k",
@@ -285,40 +285,6 @@ def _sq_norm() -> Column:
     return sum((F.col(v) * F.col(v) for v in VEC[1:]), F.col(VEC[0]) * F.col(VEC[0]))
 
 
-def _silhouette_expr(stats: ClusterStats) -> Column | None:
-    """Per-point silhouette for one clustering, given its per-cluster sums (see ``silhouette``)."""
-    clusters = sorted(c for c, n in stats.sizes.items() if n > 0)
-    if len(clusters) < 2:
-        return None
-    xx = _sq_norm()
-    mean_d = {}
-    for c in clusters:
-        n = float(stats.sizes[c])
-        dot = sum(
-            (F.col(v) * F.lit(float(y)) for v, y in zip(VEC[1:], stats.sums[c][1:])),
-            F.col(VEC[0]) * F.lit(float(stats.sums[c][0])),
-        )
-        mean_d[c] = xx - F.lit(2.0 / n) * dot + F.lit(float(stats.sq_norms[c]) / n)
-    cl = F.col("cluster")
-    a = F.coalesce(
-        *[
-            F.when(cl == c, mean_d[c] * F.lit(stats.sizes[c] / (stats.sizes[c] - 1.0)))
-            for c in clusters
-            if stats.sizes[c] > 1
-        ],
-        F.lit(None).cast("double"),
-    )
-    b = F.least(*[F.when(cl != c, mean_d[c]) for c in clusters])
-    own_size = F.coalesce(*[F.when(cl == c, F.lit(stats.sizes[c])) for c in clusters], F.lit(0))
-    return (
-        F.when(own_size <= 1, F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-
-
-
-
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda u, w: u * w), F.lit(0.0), lambda acc, y: acc + y)
 

@@ -22,13 +22,17 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from pageprofile.operators import agreement
 from pageprofile.operators import kmeans as km
 from pageprofile.operators.cleaning import clean_features, describe_features
+from pageprofile.operators.page_types import PageTypes, page_types
 from pageprofile.operators.profiles import label_expr, profiles_with_size
 from pageprofile.schemas import DEFAULT_K_RANGE, FEATURE_COLUMNS, KMEANS_SEED
 from pageprofile.sources import exports
 
 CANONICAL_K = 4
+STABILITY_SEEDS = range(42, 47)
+STABILITY_DDL = "k INT, seed_a INT, seed_b INT, ari DOUBLE, wssse_a DOUBLE, wssse_b DOUBLE"
 
 SWEEP_SCHEMA = StructType(
     [
@@ -137,27 +141,31 @@ def compare_scaling(store: DataFrame, k_range=range(2, 6)) -> DataFrame:
 @dataclass
 class FittedSweep:
     points: DataFrame
-    scaler: km.Scaler
     models: dict  # k -> KMeansModel, kept for reuse
     rows: list  # (k, silhouette, wssse, sizes)
 
 
+def _fit_range(points: DataFrame, k_range) -> list[int]:
+    """The values of k for which there are enough different vectors; MLlib can't fit more clusters than that."""
+    different = points.select(*km.VEC).distinct().limit(max(k_range)).count()
+    return [k for k in k_range if k <= different]
+
+
 def _vectors(points: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=km.VEC, outputCol="features").transform(points)
 
 
 def fitted_sweep(
-    store: DataFrame, k_range=DEFAULT_K_RANGE, seed: int = KMEANS_SEED, parallelism: int = 4
+    clean: DataFrame, k_range=DEFAULT_K_RANGE, seed: int = KMEANS_SEED, parallelism: int = 4, use_scaling: bool = True
 ) -> FittedSweep:
-    """Seeded MLlib k-means for every k, scored with the squared-Euclidean silhouette.
+    """Seeded MLlib k-means of cleaned pages for every k, scored with the squared-Euclidean silhouette.
 
     The fits are independent, so up to ``parallelism`` of them are submitted
     at once from a thread pool (as MLlib's own model selection does); each
     reads the same cached vectors with its fixed seed, so every model is the
     one a lone fit would give.
     """
-    points, scaler = scaled_points(store)
-    cached = km.persisted(points)
+    cached = km.persisted(km.to_points(clean, km.fit_scaler(clean) if use_scaling else None))
     vectors = _vectors(cached)
 
     def fit_and_score(k: int):
@@ -171,16 +179,16 @@ def fitted_sweep(
         sil = evaluator.evaluate(model.transform(vectors)) if len(sizes) > 1 else None
         return k, model, (k, sil, float(summary.trainingCost), dict(sorted(sizes.items())))
 
-    ks = list(k_range)
+    ks = _fit_range(cached, k_range)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
         results = list(pool.map(fit_and_score, ks))
     models = {k: model for k, model, _ in results}
     rows = [row for _, _, row in results]
-    return FittedSweep(points=cached, scaler=scaler, models=models, rows=rows)
+    return FittedSweep(points=cached, models=models, rows=rows)
 
 
 def sweep_k_fitted(store: DataFrame, k_range=DEFAULT_K_RANGE) -> DataFrame:
-    fitted = fitted_sweep(store, k_range)
+    fitted = fitted_sweep(clean_features(store), k_range)
     fitted.points.unpersist()
     return store.sparkSession.createDataFrame(fitted.rows, SWEEP_SCHEMA)
 
@@ -217,29 +225,30 @@ class ClusteringRun:
     profiles: DataFrame  # one row per cluster of the chosen model
     evaluation: DataFrame
     best_k: int | None
+    silhouette: float | None  # of the chosen model
     outputs: dict
     seconds: float
 
 
-def clustering_run(store: DataFrame, out_dir: str, k_range=DEFAULT_K_RANGE) -> ClusteringRun:
-    """Clean, standardize, sweep seeded k-means, keep the best silhouette, profile and save.
+def clustering_run(clean: DataFrame, out_dir: str, k_range=DEFAULT_K_RANGE, use_scaling: bool = True) -> ClusteringRun:
+    """Sweep seeded k-means over cleaned pages, keep the best silhouette, profile and save.
 
+    The features are standardized first, unless ``use_scaling`` is off.
     Writes the per-k evaluation CSV, the profile CSV and the assignment CSV
     under ``out_dir`` and prints the summary statistics of the features.
     """
     started = time.perf_counter()
-    spark = store.sparkSession
-    clean = clean_features(store)
+    spark = clean.sparkSession
     describe_features(clean).show(truncate=False)
-    fitted = fitted_sweep(store, k_range)
+    fitted = fitted_sweep(clean, k_range, use_scaling=use_scaling)
     evaluation = spark.createDataFrame(fitted.rows, SWEEP_SCHEMA)
     scored = [r for r in fitted.rows if r[1] is not None]
-    best = min(scored, key=lambda r: (-r[1], r[0]))[0] if scored else None
+    best, silhouette = min(scored, key=lambda r: (-r[1], r[0]))[:2] if scored else (None, None)
     outputs = {"evaluation": exports.write_evaluation_csv(evaluation, f"{out_dir}/evaluation")}
     if best is None:
         empty = spark.createDataFrame([], _run_schema())
         fitted.points.unpersist()
-        return ClusteringRun(empty, evaluation, None, outputs, time.perf_counter() - started)
+        return ClusteringRun(empty, evaluation, None, None, outputs, time.perf_counter() - started)
     model = fitted.models[best]
     model.write().save(f"{out_dir}/model")
     outputs["model"] = f"{out_dir}/model"
@@ -263,7 +272,7 @@ def clustering_run(store: DataFrame, out_dir: str, k_range=DEFAULT_K_RANGE) -> C
         pred.select("url", "title", "cluster", *FEATURE_COLUMNS), f"{out_dir}/assignments"
     )
     fitted.points.unpersist()
-    return ClusteringRun(profiles, evaluation, best, outputs, time.perf_counter() - started)
+    return ClusteringRun(profiles, evaluation, best, silhouette, outputs, time.perf_counter() - started)
 
 
 def _run_schema() -> StructType:
@@ -277,6 +286,30 @@ def _run_schema() -> StructType:
     return StructType(fields)
 
 
+def cluster_stability(store: DataFrame, k_range=DEFAULT_K_RANGE, seeds=STABILITY_SEEDS, parallelism: int = 4) -> DataFrame:
+    """Seeded MLlib k-means for every k and seed; per k and two seeds how far the fits agree, and their errors."""
+    cached = km.persisted(scaled_points(store)[0].select(*km.VEC))
+    try:
+        ks = _fit_range(cached, k_range)
+        fits = [(k, seed) for k in ks for seed in seeds]
+        if not fits:
+            return store.sparkSession.createDataFrame([], STABILITY_DDL)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted = list(pool.map(lambda fit: km.model_centres(km.fit_mllib_kmeans(cached, *fit)), fits))
+        centres: dict = {k: {} for k in ks}
+        for (k, seed), found in zip(fits, fitted, strict=True):
+            centres[k][seed] = found
+        return agreement.seed_agreement(cached, centres).checkpoint()
+    finally:
+        cached.unpersist()
+
+
+def canonical_page_types(store: DataFrame, k: int = CANONICAL_K) -> PageTypes:
+    """What the canonical clustering of the store takes a page's type from."""
+    points, scaler = scaled_points(store)
+    return page_types(km.deterministic_kmeans(points.checkpoint(), k), scaler)
+
+
 def cluster_new_pages(store: DataFrame, new_records: DataFrame, k: int = CANONICAL_K) -> DataFrame:
     """Assign new feature records to the store's canonical clusters without refitting.
 
@@ -284,7 +317,7 @@ def cluster_new_pages(store: DataFrame, new_records: DataFrame, k: int = CANONIC
     go to the nearest final centre (ties to the lower id).
     """
     points, scaler = scaled_points(store)
-    result = km.deterministic_kmeans(points, k)
+    result = km.deterministic_kmeans(points.checkpoint(), k)
     fresh = clean_features(new_records)
     fresh_points = km.to_points(fresh, scaler)
     return km.assign(fresh_points, result.centres).select("url_hash", "cluster")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pageprofile import jobs
+from pageprofile.operators import audits, pages
 from pageprofile.schemas import FEATURE_COLUMNS
 from pageprofile.sources.tables import read_table
 from tests.helpers import norm, spark_rows
@@ -102,3 +105,35 @@ def test_second_start_takes_up_the_first(spark, sf001, scratch):
     assert spark_rows(stream_jobs.stream_run_counters(spark, sf001, f"{scratch}/work")) == first
     batches = spark.read.parquet(f"{scratch}/work/changes").select("batch", "attempt").distinct().count()
     assert batches == 1
+
+
+def test_extraction_diff_is_empty_once_stored(spark, odd):
+    stored, articles = read_table(spark, odd, "feature_store"), read_table(spark, odd, "article_pages")
+    features = pages.current_page_features(articles, stored).checkpoint()
+    fresh = {r["url"]: r.asDict() for r in features.filter("status = 'success'").collect()}
+    text = lambda v: None if v is None else str(v).lower() if isinstance(v, bool) else str(v)
+    want = {
+        (r["url_hash"], c, text(r[c]), text(fresh[r["url"]][c]))
+        for r in stored.collect() if r["url"] in fresh for c in audits.EXTRACTED_FIELDS if r[c] is None or r[c] != fresh[r["url"]][c]
+    }
+    assert {tuple(r) for r in audits.extraction_diff(stored, features).collect()} == want and want
+    success = features.filter("status = 'success'").select("url", *[F.col(c).alias(f"new_{c}") for c in audits.EXTRACTED_FIELDS])
+    updated = stored.join(success, "url", "left").withColumns({c: F.coalesce(f"new_{c}", c) for c in audits.EXTRACTED_FIELDS})
+    assert audits.extraction_diff(updated, features).isEmpty()
+
+
+def test_funnel_counts_what_passed_every_stage(spark, sf001):
+    links = {}
+    for r in jobs.dedupe_links(spark, sf001).collect():
+        links.setdefault(r["request_id"], set()).add(r["url"])
+    harvested = {}
+    for r in jobs.harvest_manifests(spark, sf001).collect():
+        harvested.setdefault(r["request_id"], set()).add(r["url"])
+    features = {r["url"]: r["status"] for r in pages.current_page_features(read_table(spark, sf001, "article_pages")).collect()}
+    stored, clean = ({r["url_hash"] for r in t.collect()} for t in (read_table(spark, sf001, "feature_store"), jobs.clean_features(spark, sf001)))
+    key = lambda url: hashlib.md5(url.encode()).hexdigest()
+    for r in jobs.crawl_funnel(spark, sf001).collect():
+        left = [links.get(r["request_id"], set()), harvested.get(r["request_id"], set())]
+        for test in (lambda u: u in features, lambda u: features[u] == "success", lambda u: key(u) in stored, lambda u: key(u) in clean):
+            left.append({u for u in left[-1] if test(u)})
+        assert [r[c] for c in audits.FUNNEL_STAGES] == [len(x) for x in left]
