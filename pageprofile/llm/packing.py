@@ -47,7 +47,7 @@ def byte_tokens(text_col: str = "text") -> Column:
     return F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
 
 
-def pack(docs: DataFrame, length: Column | None = None, context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, id_col: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, length: Column | None = None, context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, id_col: str = "doc_id", text_col: str | None = None) -> DataFrame:
     """Puts every token of every text into a training batch.
 
     Returns per sequence: the id, ``part`` (from 0; longer texts have several), its ``start`` and
@@ -56,11 +56,15 @@ def pack(docs: DataFrame, length: Column | None = None, context: int = CONTEXT,
     :func:`byte_tokens`; rows of null or no tokens give no sequence.  Repeated rows each get
     their own; other columns are ignored.  The driver gets a count per length, of which there
     are no more than ``context``.
+
+    With ``text_col`` a sequence also has its ``content``: those of the text's UTF-8 bytes that are its
+    byte tokens, without the one for the end of the text.
     """
-    measured = docs.select(F.col(id_col), (byte_tokens() if length is None else length).cast("long").alias("_tokens")).filter("_tokens > 0")
-    cut = measured.select(id_col, "_tokens", F.explode(F.sequence(F.lit(0), F.expr(f"cast((_tokens - 1) div {context} as int)"))).alias("part"))
+    carried = [] if text_col is None else ["content"]
+    measured = docs.select(F.col(id_col), *[F.col(text_col).cast("binary").alias(c) for c in carried], (byte_tokens(text_col or "text") if length is None else length).cast("long").alias("_tokens")).filter("_tokens > 0")
+    cut = measured.select(id_col, *carried, "_tokens", F.explode(F.sequence(F.lit(0), F.expr(f"cast((_tokens - 1) div {context} as int)"))).alias("part"))
     start = F.col("part").cast("long") * context
-    sequences = stored(cut.select(id_col, "part", start.alias("start"), F.least(F.lit(context), F.col("_tokens") - start).cast("int").alias("length")), "sequences")
+    sequences = stored(cut.select(id_col, "part", start.alias("start"), F.least(F.lit(context), F.col("_tokens") - start).cast("int").alias("length"), *[F.substring(c, (start + 1).cast("int"), F.lit(context)).alias(c) for c in carried]), "sequences")
 
     histogram = sorted((r["length"], r["n"]) for r in sequences.groupBy("length").agg(F.count("*").alias("n")).collect())
     lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -74,5 +78,5 @@ def pack(docs: DataFrame, length: Column | None = None, context: int = CONTEXT,
     })
     rows = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket"))).cast("long")
     return with_slots(dealt, "bucket", "_group", ["_mixed", id_col, "part"]).select(
-        id_col, "part", "start", "length", "bucket", F.floor(F.col("slot") / rows).alias("batch"), (F.col("slot") % rows).cast("int").alias("place")
+        id_col, "part", "start", "length", "bucket", F.floor(F.col("slot") / rows).alias("batch"), (F.col("slot") % rows).cast("int").alias("place"), *carried
     )

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageprofile.llm.columns import stored
 from pageprofile.llm.text_arrays import pieces
 
 SIZES = (4, 5, 6)
@@ -25,7 +26,6 @@ SAMPLE = 8_000  # labelled texts that the classifier learns from at most, half o
 LEAST_TEXTS = 3  # training texts that must hold an n-gram
 LEAST_RATIO = 0.7  # n-grams about as likely in either class are left out
 ROUNDS = 300
-BLOCK = 800  # texts that the driver takes in at once while it trains
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,25 +65,52 @@ def held(texts: list[str | None], wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return pair >> TABLE_BITS, pair & ((1 << TABLE_BITS) - 1)
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rate: float) -> Model:
-    """Trains the classifier; ``rate`` is the share of toxic texts to expect where it is used."""
+def telling_ngrams(sample: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that enough texts (text, toxic) hold, much likelier in one class, and the log ratio of each (ascending)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_by = np.zeros((2, 1 << TABLE_BITS), np.int32)
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+                held_by[label, np.unique(np.concatenate(ngrams([text.as_py()])[0]))] += 1
+        gram = np.flatnonzero(held_by.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(gram), *(pa.array(n[gram].astype(np.int64)) for n in held_by)], ["gram", "clean", "toxic"])
+
+    summed = sample.mapInArrow(count, "gram long, clean long, toxic long").groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    ratio = F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("clean") + 1) / (sizes[0] + 2))
+    found = summed.filter((F.col("clean") + F.col("toxic") >= LEAST_TEXTS) & (F.abs(ratio) >= LEAST_RATIO)).select("gram", ratio.alias("ratio")).toArrow()
+    gram, ratio = (found.column(c).to_numpy() for c in ("gram", "ratio"))
+    order = np.argsort(gram)
+    return gram[order], ratio[order]
+
+
+def fit(sample: DataFrame, rate: float) -> Model:
+    """Trains the classifier on texts (text, toxic); ``rate`` is the share of toxic texts to expect where it is used.
+
+    The driver gets the numbers of the telling n-grams that each text holds, and no text.
+    """
     size = 1 << TABLE_BITS
     prior = float(np.log(max(rate, 1e-4) / max(1 - rate, 1e-4)))
-    if len(set(toxic.tolist())) < 2:
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return Model(np.zeros(size, np.float32), prior)
-    count = np.zeros((2, size), np.int32)
-    for text, label in zip(texts, toxic, strict=True):
-        count[label, np.unique(np.concatenate(ngrams([text])[0]))] += 1
-    share = (count + 1) / (np.bincount(toxic, minlength=2)[:, None] + 2)
-    ratio = np.log(share[1] / share[0])
-    ratio[(np.abs(ratio) < LEAST_RATIO) | (count.sum(0) < LEAST_TEXTS)] = 0
-
-    used, column_of = np.flatnonzero(ratio), np.zeros(size, np.int64)
-    column_of[used] = np.arange(len(used))
-    scale, blocks = ratio[used], []
-    for i in range(0, len(texts), BLOCK):  # sums block by block keep the driver's memory small
-        text, gram = held(texts[i : i + BLOCK], ratio != 0)
-        blocks.append((text, column_of[gram], toxic[i : i + BLOCK]))
+    used, scale = telling_ngrams(sample, sizes)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(size, bool)
+        wanted[used] = True
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                text, gram = held(part.column("text").to_pylist(), wanted)
+                ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.searchsorted(used, gram).astype(np.int32)))], ["toxic", "grams"])
+
+    blocks = []
+    for batch in sample.mapInArrow(find, "toxic int, grams array<int>").toArrow().to_batches():
+        grams = batch.column("grams")
+        text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), grams.value_lengths().to_numpy())
+        blocks.append((text, grams.flatten().to_numpy(), batch.column("toxic").to_numpy()))
+    texts = sum(sizes.values())
     weight, bias, moment, square = np.full(len(used), 0.01), 0.0, np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, ROUNDS + 1):  # Adam on the regularised log loss
         scaled, slope = scale * weight, np.zeros(len(used) + 1)
@@ -92,30 +119,29 @@ def fit(texts: list[str | None], toxic: np.ndarray, rate: float) -> Model:
             error = 1 / (1 + np.exp(-np.clip(margin, -40, 40))) - label
             slope[:-1] += np.bincount(column, error[text], len(used))
             slope[-1] += error.sum()
-        slope /= len(texts)
+        slope /= texts
         slope[:-1] = scale * slope[:-1] + 1e-4 * weight
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.02 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
     table = np.zeros(size, np.float32)
     table[used] = scale * weight
-    seen = toxic.mean()
+    seen = sizes[1] / texts
     return Model(table, float(bias + prior - np.log(seen / (1 - seen))))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> Model:
     """Learns from at most ``sample`` labelled texts, picked by a hash of their id.
 
-    Rows of ``labels`` without a label or a text are ignored.  Only the sample comes to the driver.
+    Rows of ``labels`` without a label or a text are ignored.
     """
-    known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic"))
-    rate = known.agg(F.avg("_toxic")).first()[0]
+    known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic"))
+    rate = known.agg(F.avg("toxic")).first()[0]
     if rate is None:
         return Model(np.zeros(1 << TABLE_BITS, np.float32), float(np.log(1e-4)))
-    picked = [known.filter(F.col("_toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(sample // 2) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter("_text is not null")
-    rows = texts.join(picked[0].union(picked[1]), "_id").select("_text", "_toxic").toArrow()
-    return fit(rows.column("_text").to_pylist(), rows.column("_toxic").to_numpy().astype(np.int64), rate)
+    picked = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(sample // 2) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).filter("text is not null")
+    return fit(stored(texts.join(picked[0].union(picked[1]), "_id").select("text", "toxic"), "training-texts"), rate)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
