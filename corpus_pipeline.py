@@ -1,7 +1,10 @@
 """Makes a training corpus from raw documents, stage by stage.
 
 Every stage takes the documents that the one before kept, and what it returns is written as
-Parquet for the next.  The last stage returns training batches.
+Parquet for the next.  The last stage returns training batches with the text that they hold.
+
+Null and empty texts pass all stages but the last, where they give a sequence without content;
+repeated rows pass as copies of each other, and an empty table gives no batches.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves the first of all repeated lines, and takes the others out of their texts."""
+    """Takes lines out of the texts that repeat a line which stays."""
     return line_dedup.without_repeats(docs)
 
 
@@ -38,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the texts into training batches."""
-    return packing.pack(docs)
+    """Packs the texts into training batches; every sequence carries its part of the text."""
+    return packing.pack(docs, text_col="text")
 
 
 STAGES = [
