@@ -1,14 +1,12 @@
-"""Single-pass HTML scanning for stored encyclopedia pages.
+"""The elements of stored encyclopedia pages.
 
 Pages are stored as raw, often messy HTML (unclosed paragraphs, truncated
-input, comments holding tags, script strings holding end tags).  The scanners
-here rebuild the stack of open elements the way an HTML5 tree builder does
+input, comments holding tags, script strings holding end tags).  The scanner
+here keeps the stack of open elements the way an HTML5 tree builder does
 (void elements, implied end tags, scoped end tags, truncated input closed at
-the end) and compute the page features while the stack evolves, so one pass
-over the text yields every field and no tree is materialised.
-
-These are per-row helpers: Spark runs them inside ``mapInPandas`` on Arrow
-batches (see :mod:`pageprofile.functions.page_udfs`).
+the end) and lists the elements with their place in the tree.  It knows nothing of what
+a page means: features and links are selected from that list by DataFrame functions
+(see :mod:`pageprofile.functions.page_udfs`).
 """
 
 from __future__ import annotations
@@ -46,6 +44,9 @@ SPECIAL = frozenset(
     title tr track ul wbr xmp""".split()
 )
 INVISIBLE = frozenset(("script", "style"))
+TABLE_CONTEXT = frozenset("table tbody thead tfoot tr".split())
+TABLE_STRUCTURE = frozenset("caption colgroup col tbody thead tfoot tr td th".split())
+TABLE_PARTS = TABLE_STRUCTURE | {"style", "script", "template"}  # what may stand between the cells of a table
 IGNORED_WRAPPERS = frozenset(("html", "head", "body"))
 ASCII_WS = " \t\n\r\f"
 
@@ -259,6 +260,9 @@ class TreeScanner:
             self._close_nearest(("tr",), ("table", "tbody", "thead", "tfoot"))
         elif tag in ("tbody", "thead", "tfoot"):
             self._close_nearest(("tbody", "thead", "tfoot"), ("table",))
+        if tag in TABLE_STRUCTURE and self._in_scope(("table",), TABLE_SCOPE - {"table"}):
+            while stack[-1].tag not in TABLE_CONTEXT:
+                self._pop()
         elif tag == "a":
             self._drop_open_anchor()
         elif tag == "button" and self._in_scope(("button",), SCOPE_BOUNDARY):
@@ -377,136 +381,6 @@ def collapse_ws(text: str) -> str:
     return " ".join(text.split())
 
 
-# Flags carried by open elements of an article page.
-_F_CONTENT_TEXT = 1
-_F_LEAD = 2
-_F_REFERENCES = 4
-_F_CATLINKS = 8
-_F_CAT_UL = 16
-_F_INFOBOX = 32
-_F_PARSER_OUTPUT = 64
-_F_INVISIBLE = 128
-
-LEAD_CHARS = 500
-
-
-class ArticleScanner(TreeScanner):
-    """Computes the page features of an encyclopedia article in one pass."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.has_content = False
-        self.seen_content_text = False
-        self.seen_catlinks = False
-        self.lead_found = False
-        self.has_infobox = False
-        self.num_sections = 0
-        self.num_references = 0
-        self.num_infobox_rows = 0
-        self.num_categories = 0
-        self.num_images = 0
-        self.open = {f: 0 for f in (1, 2, 4, 8, 16, 32, 64, 128)}
-        self.body_text: list[str] = []
-        self.lead_text: list[str] = []
-
-    def _mark(self, node: Node, flag: int) -> None:
-        node.flags |= flag
-        self.open[flag] += 1
-
-    def opened(self, node: Node) -> None:
-        tag, open_ = node.tag, self.open
-        if open_[_F_CONTENT_TEXT]:
-            self.body_text.append(" ")
-            if tag in ("h2", "h3"):
-                self.num_sections += 1
-            elif tag == "img":
-                self.num_images += 1
-        if open_[_F_LEAD]:
-            self.lead_text.append(" ")
-        if node.id == "content":
-            self.has_content = True
-        elif node.id == "mw-content-text" and not self.seen_content_text:
-            self.seen_content_text = True
-            self._mark(node, _F_CONTENT_TEXT)
-        elif node.id == "mw-normal-catlinks" and not self.seen_catlinks:
-            self.seen_catlinks = True
-            self._mark(node, _F_CATLINKS)
-        if tag == "li":
-            if open_[_F_REFERENCES]:
-                self.num_references += 1
-            if open_[_F_CAT_UL]:
-                self.num_categories += 1
-        elif tag == "ul" and open_[_F_CATLINKS]:
-            self._mark(node, _F_CAT_UL)
-        elif tag == "tr" and open_[_F_INFOBOX]:
-            self.num_infobox_rows += 1
-        elif tag == "table" and "infobox" in node.classes and not self.has_infobox:
-            self.has_infobox = True
-            self._mark(node, _F_INFOBOX)
-        elif tag == "p" and not self.lead_found and open_[_F_CONTENT_TEXT]:
-            parent = self.stack[-2] if len(self.stack) > 1 else None
-            if parent is not None and parent.flags & _F_PARSER_OUTPUT:
-                self.lead_found = True
-                self._mark(node, _F_LEAD)
-        elif tag in INVISIBLE:
-            self._mark(node, _F_INVISIBLE)
-        if "references" in node.classes:
-            self._mark(node, _F_REFERENCES)
-        if "mw-parser-output" in node.classes and open_[_F_CONTENT_TEXT]:
-            self._mark(node, _F_PARSER_OUTPUT)
-
-    def closed(self, node: Node) -> None:
-        flags = node.flags
-        if flags:
-            for flag in self.open:
-                if flags & flag:
-                    self.open[flag] -= 1
-        if self.open[_F_CONTENT_TEXT]:
-            self.body_text.append(" ")
-        if self.open[_F_LEAD]:
-            self.lead_text.append(" ")
-
-    def text(self, data: str) -> None:
-        if self.open[_F_INVISIBLE]:
-            return
-        if self.open[_F_CONTENT_TEXT]:
-            self.body_text.append(data)
-        if self.open[_F_LEAD]:
-            self.lead_text.append(data)
-
-    def features(self) -> dict:
-        lead = collapse_ws("".join(self.lead_text))[:LEAD_CHARS] if self.lead_found else ""
-        return {
-            "has_content": self.has_content,
-            "first_paragraph": lead,
-            "empty_field": not self.lead_found,
-            "page_length_chars": len(collapse_ws("".join(self.body_text))),
-            "num_sections": self.num_sections,
-            "num_references": self.num_references,
-            "has_infobox": self.has_infobox,
-            "num_infobox_rows": self.num_infobox_rows,
-            "num_categories": self.num_categories,
-            "num_images": self.num_images,
-        }
-
-
-def scan_article(markup: str | None) -> dict:
-    """Features of one article page; an unreadable page gives zeros and no content."""
-    scanner = ArticleScanner()
-    try:
-        scanner.scan(markup or "")
-    except Exception:  # a broken page must not stop the batch
-        return ArticleScanner().features()
-    return scanner.features()
-
-
-_L_PAGES = 1
-_L_GROUP = 2
-_L_UL = 4
-_L_LI = 8
-NEXT_PAGE_TEXT = "next page"
-
-
 def resolve_href(base: str, href: str | None) -> str | None:
     """Resolve an entity-decoded href against the page URL; a missing or malformed href gives None."""
     if href is None:
@@ -520,74 +394,77 @@ def resolve_href(base: str, href: str | None) -> str | None:
         return None
 
 
-class ListingScanner(TreeScanner):
-    """Finds member links and the first 'next page' link of a category listing page."""
+class ElementScanner(TreeScanner):
+    """Lists the elements of a page in document order, and its visible text in pieces.
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.open = {f: 0 for f in (1, 2, 4, 8)}
-        self.seen_pages = False
-        self.anchors: list[list] = []  # open anchors: [node, text parts, link slot or -1]
-        self.links: list[list] = []  # [title, href] in document order
-        self.next_href: str | None = None
-        self.next_found = False
+    An element is (tag, id, class, parent, last, href, text): the number of its parent and that of the last
+    element inside it, -1 for none; its classes with a space around each; the absolute target
+    and the text of a link.  A piece of text is (at, text): the element that it stands in, and
+    the text between two tags with its white space collapsed.  What a template holds is not part of the page.
+    """
 
-    def _mark(self, node: Node, flag: int) -> None:
-        node.flags |= flag
-        self.open[flag] += 1
+    def __init__(self, base: str | None = None) -> None:
+        super().__init__()
+        self.base = base
+        self.elements: list[list] = []
+        self.pieces: list[tuple[int, str]] = []
+        self.run: list[str] = []
+        self.templates = self.hidden = 0
+        self.anchors: dict[int, list[str]] = {}  # text parts of open links by element
+
+    def _end_piece(self) -> None:
+        if self.run and (text := collapse_ws("".join(self.run))):
+            self.pieces.append((self.place, text))
+        self.run = []
 
     def opened(self, node: Node) -> None:
-        open_ = self.open
-        if node.id == "mw-pages" and not self.seen_pages:
-            self.seen_pages = True
-            self._mark(node, _L_PAGES)
-        if "mw-category-group" in node.classes and open_[_L_PAGES]:
-            self._mark(node, _L_GROUP)
-        tag = node.tag
-        if tag == "ul" and open_[_L_GROUP]:
-            self._mark(node, _L_UL)
-        elif tag == "li" and open_[_L_UL]:
-            self._mark(node, _L_LI)
-        elif tag == "a":
-            slot = -1
-            if open_[_L_LI]:
-                slot = len(self.links)
-                self.links.append(["", node.href])
-            self.anchors.append([node, [], slot])
+        self._end_piece()
+        self.templates += node.tag == "template"
+        if self.templates:
+            node.flags = -1
+            return
+        self.hidden += node.tag in INVISIBLE
+        node.flags = len(self.elements)
+        href = resolve_href(self.base, node.href) if node.tag == "a" and self.base is not None else None
+        if node.tag == "a":
+            self.anchors[node.flags] = []
+        names = f" {' '.join(node.classes)} " if node.classes else None
+        self.elements.append([node.tag, node.id, names, self._parent(node.tag), node.flags, href, None])
+
+    def _parent(self, tag: str) -> int:
+        """The element around a new one; what may not stand between the cells of a table goes before the table."""
+        at = len(self.stack) - 2
+        if at >= 0 and self.stack[at].tag in TABLE_CONTEXT and tag not in TABLE_PARTS:
+            while at >= 0 and self.stack[at].tag != "table":
+                at -= 1
+            at -= 1
+        return self.stack[at].flags if at >= 0 else -1
 
     def closed(self, node: Node) -> None:
-        flags = node.flags
-        if flags:
-            for flag in self.open:
-                if flags & flag:
-                    self.open[flag] -= 1
+        self._end_piece()
+        self.templates -= node.tag == "template"
+        if node.flags < 0:
+            return
+        self.hidden -= node.tag in INVISIBLE
+        self.elements[node.flags][4] = len(self.elements) - 1
         if node.tag == "a":
-            for i in range(len(self.anchors) - 1, -1, -1):
-                if self.anchors[i][0] is node:
-                    _, parts, slot = self.anchors.pop(i)
-                    text = "".join(parts)
-                    if slot >= 0:
-                        self.links[slot][0] = collapse_ws(text)
-                    if not self.next_found and text.strip(ASCII_WS) == NEXT_PAGE_TEXT:
-                        self.next_found = True
-                        self.next_href = node.href
-                    break
+            self.elements[node.flags][6] = "".join(self.anchors.pop(node.flags))
 
     def text(self, data: str) -> None:
-        for anchor in self.anchors:
-            anchor[1].append(data)
+        if self.templates:
+            return
+        for parts in self.anchors.values():
+            parts.append(data)
+        if not self.hidden:
+            self.place = self.stack[-1].flags if self.stack else -1
+            self.run.append(data)
 
 
-def scan_listing(markup: str | None, page_url: str) -> dict:
-    """Member links (title, absolute url) in document order and the next-page URL."""
-    scanner = ListingScanner()
+def read_elements(markup: str | None, base: str | None = None) -> tuple[list, list]:
+    """Elements and text pieces of a page, links resolved against ``base``; none for an unreadable page."""
+    scanner = ElementScanner(base)
     try:
         scanner.scan(markup or "")
-    except Exception:
-        return {"links": [], "next_url": None}
-    links = [
-        {"pos": i, "title": title, "url": resolve_href(page_url, href)}
-        for i, (title, href) in enumerate(scanner.links)
-    ]
-    next_url = resolve_href(page_url, scanner.next_href) if scanner.next_found else None
-    return {"links": links, "next_url": next_url}
+    except Exception:  # a broken page must not stop the batch
+        return [], []
+    return scanner.elements, scanner.pieces

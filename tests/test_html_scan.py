@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pageprofile.functions.html_scan import scan_article, scan_listing
-
+from pageprofile.functions import page_udfs
+from tests.plain_pages import scan_article, scan_listing
 
 def page(body: str, head: str = "") -> str:
     return f"<!DOCTYPE html><html><head>{head}</head><body>{body}</body></html>"
@@ -133,3 +133,28 @@ def test_tag_cut_off_inside_a_long_attribute_is_linear():
         f = scan_article(content("<p>lead</p>") + "<div " + tail)
         assert time.perf_counter() - started < 2.0
         assert f["first_paragraph"] == "lead"
+
+
+def features_of(spark, pages):
+    found = page_udfs.scan_article_pages(spark.createDataFrame(list(enumerate(pages)), "id INT, html STRING"), ["id"])
+    return [{k: v for k, v in r.asDict().items() if k != "id"} for r in found.orderBy("id").collect()]
+
+
+def test_selected_features_are_those_of_a_plain_pass(spark):
+    box = '<table class="a infobox b"><tr><td>x<table><tr><td>y</table><tr><td>z</table>'
+    refs = '<ol class="references"><li>a<ul><li>b</ul><li>c</ol><ul><li>d</ul>'
+    links = '<div id="mw-normal-catlinks"><ul><li>k</li><li>l<ul><li>m</ul></ul></div><div id="mw-normal-catlinks"><ul><li>n</ul></div>'
+    pages = [
+        None, "", "<", "plain text", content("<p>one<p>two<h2>h</h2><h3>i</h3><h4>j</h4><img><img>"), content(f"<p></p>{box}{refs}", links), content(f"{box}<p>a&nbsp;b <b>c</b>d<script>'</p>'</script>e</p>", links),
+        content("<div><p>not the lead</p></div>text<p>" + "long text " * 100), page("<p>no content</p><h2>out</h2>"), content("<p>cut <b off"), content("<svg><p>in</p><image/></svg><p>out &#128512;</p>"),
+    ]
+    assert features_of(spark, pages) == [scan_article(p) for p in pages]
+
+
+def test_templates_and_misplaced_table_content(spark):
+    inert, moved = features_of(spark, [
+        content("<template><p>no</p><h2>no</h2><img></template><p>lead</p><h2>yes</h2>"),
+        content("<table class='infobox'><p>x</p><tr><td><p>cell</p></td></tr></table><p>later</p>"),
+    ])
+    assert (inert["first_paragraph"], inert["page_length_chars"], inert["num_sections"], inert["num_images"]) == ("lead", 8, 1, 0)
+    assert (moved["first_paragraph"], moved["num_infobox_rows"]) == ("x", 1)

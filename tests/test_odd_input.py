@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageprofile import jobs
-from pageprofile.functions.html_scan import resolve_href, scan_article, tokenize
+from pageprofile.functions.html_scan import resolve_href, tokenize
 from pageprofile.operators import fetch_log
 from pageprofile.operators.pages import iso_local_time
 from pageprofile.sources.feature_lines import parse_line
 from pageprofile.streaming import fetch_stream
+from tests.plain_pages import scan_article
 
 
 def test_a_malformed_link_has_no_url():

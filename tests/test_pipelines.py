@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from pageprofile import jobs
-from pageprofile.functions.html_scan import scan_article
 from pageprofile.operators import store
 from pageprofile.plans import ingest
 from pageprofile.sources import exports
 from pageprofile.sources.tables import read_table
+from tests.plain_pages import scan_article
 
 
 def test_page_status_matches_plain_scan(spark, sf001):

@@ -15,9 +15,9 @@ def test_one_python_pass_per_page_table(spark, sf001):
     records = pages.extract_page_features(
         read_table(spark, sf001, "url_manifests"), read_table(spark, sf001, "article_pages")
     )
-    assert plan_of(records).count("MapInPandas") == 1
+    assert plan_of(records).count("MapInArrow") == 1
     listing = plan_of(jobs.extract_links(spark, sf001))
-    assert "MapInPandas" not in listing  # the scanned listings are read back from a checkpoint
+    assert "MapInArrow" not in listing  # the scanned listings are read back from a checkpoint
 
 
 def test_fetch_log_copies_removed_by_pruned_hash_distinct(spark, sf001):

@@ -9,14 +9,8 @@ from html.parser import HTMLParser
 import duckdb
 import pytest
 
-from pageprofile.functions.html_scan import (
-    INVISIBLE,
-    ArticleScanner,
-    ListingScanner,
-    resolve_href,
-    scan_article,
-    scan_listing,
-)
+from pageprofile.functions.html_scan import INVISIBLE, resolve_href
+from tests.plain_pages import ArticleScanner, ListingScanner, scan_article, scan_listing
 
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 
