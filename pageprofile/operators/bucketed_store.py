@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pageprofile.operators.store import attempt_tag, upsert_features
 from pageprofile.schemas import STORE_SCHEMA
 
-BUCKETS = 32  # of a new store; a bucket should hold some hundred megabytes
+BUCKETS = 16  # of a new store; a bucket should hold some hundred megabytes
 SNAPSHOT_DDL = "version INT, buckets INT, bucket INT, folder STRING"
 
 
@@ -61,7 +61,8 @@ def load_records(records: DataFrame, root: str, order_cols: list[str], initial:
     folder = f"data/{attempt_tag(version).replace('=', '')}"
     merged = upsert_features(current, records, order_cols).withColumn("bucket", bucket_of(buckets))
     merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{root}/{folder}")
-    full = {r[0] for r in spark.read.schema(merged.schema).parquet(f"{root}/{folder}").select("bucket").distinct().collect()}
+    written = spark.read.schema(merged.schema).parquet(f"{root}/{folder}").inputFiles()  # one file for each bucket that holds a row
+    full = {int(name.rpartition("/bucket=")[2].partition("/")[0]) for name in written}
     rows = [tuple(r)[1:] for r in listed if r["bucket"] not in touched]
     rows += [(buckets, b, f"{folder}/bucket={b}" if b in full else None) for b in sorted(touched)]
     spark.createDataFrame([(version, *r) for r in rows], SNAPSHOT_DDL).coalesce(1).write.mode("append").parquet(f"{root}/snapshots")
