@@ -30,6 +30,7 @@ SKETCH = 64
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 4_000_000
 MATRIX_CELLS = 1 << 23
+BIT_ROWS, ROW_BITS = 1024, 32768  # a filter of 4 MB, however many documents there are
 
 
 def sets_of(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -67,6 +68,7 @@ def candidate_links(found: DataFrame) -> DataFrame:
         .filter("m - shared + rank <= m - greatest(1, m div 2) + 1")
         .select("id", "v")
     )
+    listed = stored(listed, "listed-values")
     return listed.join(listed.groupBy("v").agg(F.min("id").alias("first")), "v").filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
@@ -114,6 +116,20 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and a few others.
+
+    A table of bits, one for each hash of an id, goes to every task, so that most other texts
+    stay out of the shuffle of a later join.  The table doesn't grow: with very many ids it lets more pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BIT_ROWS * ROW_BITS))
+    row, bit = F.floor(place / ROW_BITS), place % ROW_BITS
+    bits = ids.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    octet = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = texts.withColumn("row", row).join(F.broadcast(bits), "row")
+    return held.filter(octet.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) > 0).select(*texts.columns)
+
+
 def exact_links(texts: DataFrame, grouped: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``-``b`` that span every set of similar documents within the candidate groups.
 
@@ -141,7 +157,7 @@ def exact_links(texts: DataFrame, grouped: DataFrame, n: int, percent: int) -> D
         other = ids[np.concatenate(first)] if first else ids
         return pa.table({"a": ids[ids != other], "b": other[ids != other]})
 
-    full = texts.join(dealt, "id").mapInArrow(load, "id long, group long, blocks int, set binary")
+    full = likely_among(texts, dealt).join(dealt, "id").mapInArrow(load, "id long, group long, blocks int, set binary")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = full.select("id", "group", "set", "blocks", own.cast("int").alias("own"), other.alias("other")).select(

@@ -68,6 +68,15 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_filter_keeps_every_wanted_text(spark):
+    texts = spark.range(-5000, 5000).withColumn("text", F.lit("x"))
+    wanted = spark.range(-3000, 3000, 7)
+    found = {r["id"] for r in near_dedup.likely_among(texts, wanted).collect()}
+    assert set(range(-3000, 3000, 7)) <= found
+    assert len(found) < 900
+    assert near_dedup.likely_among(texts, wanted.limit(0)).count() == 0
+
+
 def test_edit_distance_of_lines():
     def distance(a, b):
         row = list(range(len(b) + 1))
