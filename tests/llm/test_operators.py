@@ -242,17 +242,20 @@ def test_short_benchmark_passages_among_many(spark):
 
 def test_language_model(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PLACES_PER_SHARD", 3000)
+    monkeypatch.setattr(ngram_lm, "PARTS", 3)
+    monkeypatch.setattr(ngram_lm, "SUMS_AT_ONCE", 40)
     tokens = [[*lower(t).split(), None] for t in texts]
-    learned = [t for i, t in enumerate(tokens) if i % 4]
-    count, pair = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(["<s>", *t], t, strict=False))
-    n, types, m = sum(count.values()), len(count), ngram_lm.PRIOR
+    triples = lambda t: list(zip(["<s>", "<s>", *t], ["<s>", *t], t, strict=False))
+    learned = [x for i, t in enumerate(tokens) if i % 4 for x in triples(t)]
+    count, pair, triple = Counter(w for _, _, w in learned), Counter((u, w) for _, u, w in learned), Counter(learned)
+    before, before_two = Counter(u for _, u, _ in learned if u == "<s>") + count, Counter((t, u) for t, u, _ in learned)
+    n, types, a, b = sum(count.values()), len(count), ngram_lm.PAIRS, ngram_lm.PRIOR
     plain = lambda w: (count[w] + 0.5) / (n + 0.5 * (types + 1))
-    before = lambda u: len(learned) if u == "<s>" else count[u]
     for r in ngram_lm.score(docs, F.col("doc_id") % 4 != 0).collect():
         t = tokens[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(count[w] > 0 for w in t), n)
         assert r["base_score"] == pytest.approx(sum(np.log10(plain(w)) for w in t))
-        exact = sum(np.log10((pair[u, w] + m * plain(w)) / (before(u) + m)) for u, w in zip(["<s>", *t], t, strict=False))
+        exact = sum(np.log10((triple[x] + a * pair[x[1:]] + b * plain(x[2])) / (before_two[x[:2]] + a * before[x[1]] + b)) for x in triples(t))
         assert r["score"] == pytest.approx(exact, abs=len(t) / ngram_lm.STEPS)
     assert ngram_lm.score(empty, F.lit(True)).count() == 0
 
