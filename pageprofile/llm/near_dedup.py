@@ -176,7 +176,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     Returns per row ``id_col``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to) and ``kept``, true for that document.  A text with fewer than n words is one
     shingle; an empty or null text has none and is linked with nothing.  Ids are integers;
-    rows with the same id and text all stay, other columns are ignored.
+    rows with the same id and text all stay, other columns are ignored.  Texts of any length are
+    compared whole; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = stored(sketches(texts, n), "sketches")
