@@ -244,6 +244,7 @@ def test_language_model(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PLACES_PER_SHARD", 3000)
     monkeypatch.setattr(ngram_lm, "PARTS", 3)
     monkeypatch.setattr(ngram_lm, "SUMS_AT_ONCE", 40)
+    monkeypatch.setattr(ngram_lm, "FREQUENT", 200)
     tokens = [[*lower(t).split(), None] for t in texts]
     triples = lambda t: list(zip(["<s>", "<s>", *t], ["<s>", *t], t, strict=False))
     learned = [x for i, t in enumerate(tokens) if i % 4 for x in triples(t)]
@@ -260,6 +261,18 @@ def test_language_model(docs, texts, empty, monkeypatch):
     assert ngram_lm.score(empty, F.lit(True)).count() == 0
 
 
+def test_frequent_words_travel_in_few_bytes():
+    """A word and the two before it take 16 bytes as hashes; numbers bring back the same hashes, also of words without one."""
+    rng = np.random.default_rng(3)
+    names = np.unique(rng.integers(3, 1 << 62, 3000).astype(np.uint64))
+    key = names[np.minimum(rng.zipf(1.3, 20_000), len(names)) - 1]
+    short = ngram_lm.Shorthand(names[:2500])
+    number = short.numbers(key)
+    sent = ngram_lm.packed(number), ngram_lm.packed(key[number == 0])
+    assert 3 * sum(map(len, sent)) < 8 * len(key)
+    assert (ngram_lm.restored(ngram_lm.unpacked(sent[0], np.uint16), short.keys, ngram_lm.unpacked(sent[1], np.uint64)) == key).all()
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """The insult is a made-up word."""
     rows = [(i, f"{t} {'grubblefink' + 'aeiou'[i % 5] if i % 3 == 0 else ''}", int(i % 3 == 0)) for i, t in enumerate(invented(300, seed=5))]
