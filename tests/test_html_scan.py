@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from pageprofile.functions import page_udfs
+from pageprofile.operators import pages
 from tests.plain_pages import scan_article, scan_listing
 
 def page(body: str, head: str = "") -> str:
@@ -158,3 +163,12 @@ def test_templates_and_misplaced_table_content(spark):
     ])
     assert (inert["first_paragraph"], inert["page_length_chars"], inert["num_sections"], inert["num_images"]) == ("lead", 8, 1, 0)
     assert (moved["first_paragraph"], moved["num_infobox_rows"]) == ("x", 1)
+
+
+def test_pages_are_parsed_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(page_udfs, "PAGES_PER_TASK", 2)
+    rows = [(i, f"u{i}", dt.datetime(2026, 1, 1), 10, "<p>text</p>") for i in range(80)]
+    stored = spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp_ntz, load_ms long, html string")
+    parts = pages.current_page_features(stored).select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    assert sum(r["count"] for r in parts) == 80
+    assert len(parts) > 20 and max(r["count"] for r in parts) <= 10
