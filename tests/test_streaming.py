@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 
 from pageprofile.operators import fetch_log, pages, store
 from pageprofile.sources.tables import read_table
+from pageprofile.streaming import fetch_stream
 from pageprofile.streaming import jobs as sj
 from tests.helpers import spark_rows
 
@@ -108,3 +109,15 @@ def test_url_first_seen_survives_restart(spark, sf001, scratch):
     split_into_files(ordered, src, "url_manifests", "_o", 4, 2, 4)
     got = sj.url_first_seen(spark, src, f"{scratch}/work", max_files=1)
     assert spark_rows(got) == spark_rows(pages.url_first_seen(urls))
+
+
+def test_streamed_pages_reach_workers_in_small_batches(spark, sf001, scratch, monkeypatch):
+    usual, seen = spark.conf.get(sj.ARROW_ROWS), []
+    monkeypatch.setattr(fetch_stream, "changelog_writer", lambda path, keys: lambda batch, batch_id: (
+        seen.append(batch.sparkSession.conf.get(sj.ARROW_ROWS)), batch.write.parquet(f"{path}/batch={batch_id}/attempt=0")))
+    spark.conf.set(sj.ARROW_ROWS, "10000")
+    try:
+        assert sj.page_extraction(spark, sf001, scratch).count() > 0
+        assert set(seen) == {"256"} and spark.conf.get(sj.ARROW_ROWS) == "10000"
+    finally:
+        spark.conf.set(sj.ARROW_ROWS, usual)
