@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pageprofile.functions import page_udfs
+from pageprofile.functions import html_scan, page_udfs
 from pageprofile.operators import pages
 from tests.plain_pages import scan_article, scan_listing
 
@@ -140,6 +140,13 @@ def test_tag_cut_off_inside_a_long_attribute_is_linear():
         assert f["first_paragraph"] == "lead"
 
 
+def test_links_are_read_only_where_they_are_resolved():
+    markup = "<p><a href='x'>one <b>two</b></a></p>"
+    link = lambda base: html_scan.read_elements(markup, base)[0][1][-2:]
+    assert link("http://a.test/") == ["http://a.test/x", "one two"]
+    assert link(None) == [None, None]
+
+
 def features_of(spark, pages):
     found = page_udfs.scan_article_pages(spark.createDataFrame(list(enumerate(pages)), "id INT, html STRING"), ["id"])
     return [{k: v for k, v in r.asDict().items() if k != "id"} for r in found.orderBy("id").collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from pageprofile import jobs
 from pageprofile.operators import store
@@ -118,6 +119,16 @@ def test_backfill_goes_on_after_a_stop(spark, sf001, scratch, monkeypatch):
     assert done.export is None and by_key(done.snapshot) == by_key(whole.snapshot)
 
 
+def test_storing_a_run_reads_no_other_run(spark, sf001, scratch):
+    t = ingest_tables(spark, sf001)
+    first = t["requests"].orderBy("request_id").first()
+    requests = spark.createDataFrame([(run, run, first["start_url"], 5) for run in (1, 2, 3)], "request_id long, run_id long, start_url string, target_count int")
+    crawled = ingest.crawl_pages(requests, t["listings"], t["article_pages"], f"{scratch}/crawled")
+    one = crawled.entries.filter("run_id = 2")
+    assert one.count() == crawled.counters[2]["total"] == 5
+    assert {name.rpartition("run_id=")[2].partition("/")[0] for name, in one.select(F.input_file_name()).collect()} == {"2"}
+
+
 def test_page_feature_jobs_match_plain_scan_of_current_pages(spark, odd):
     con = duckdb.connect()
     pages_now = con.execute(
